@@ -10,7 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskspark.operators import rfm
+from pyspark.sql import functions as F
+
+from riskspark.functions.timestamps import parse_start_time, time_parts as utc_time_parts
+from riskspark.operators import features, rfm, vocabulary
+from riskspark.session import new_folder
+from riskspark.sources import transactions as tx_source
 from riskspark.sources.tables import read_table
 
 
@@ -28,3 +33,50 @@ def recency_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def rfm_table(spark: SparkSession, folder: str) -> DataFrame:
     return rfm.rfm_table(_transactions(spark, folder))
+
+
+def parse_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _transactions(spark, folder)
+    return raw.select("TransactionId", "TransactionStartTime",
+                      parse_start_time(F.col("TransactionStartTime")).alias("start_time"))
+
+
+def time_parts(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _transactions(spark, folder)
+    parsed = raw.select("TransactionId", parse_start_time(F.col("TransactionStartTime")).alias("start_time"))
+    parts = utc_time_parts(spark, F.col("start_time"))
+    return parsed.select("TransactionId", *[c.alias(n) for n, c in parts.items()])
+
+
+def ingest_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    return tx_source.ingest_transactions(spark, _transactions(spark, folder), new_folder(spark, "transactions"))
+
+
+def amount_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return features.amount_stats(_transactions(spark, folder))
+
+
+def time_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return features.time_stats(_transactions(spark, folder))
+
+
+def modal_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return features.modal_categories(_transactions(spark, folder))
+
+
+def category_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    return vocabulary.vocabulary_frame(features.modal_categories(_transactions(spark, folder)))
+
+
+def one_hot_modes(spark: SparkSession, folder: str) -> DataFrame:
+    modes = features.modal_categories(_transactions(spark, folder))
+    model = vocabulary.ModalIndicatorEncoder().fit(modes)
+    return vocabulary.one_hot_long(modes, model)
+
+
+def customer_features(spark: SparkSession, folder: str) -> DataFrame:
+    return features.customer_features(_transactions(spark, folder))
+
+
+def customer_rfm_features(spark: SparkSession, folder: str) -> DataFrame:
+    return features.customer_rfm_features(_transactions(spark, folder))

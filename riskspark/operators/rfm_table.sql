@@ -2,7 +2,8 @@
 WITH t AS (
     SELECT CustomerId,
            CASE WHEN isnan(Amount) THEN NULL ELSE Amount END AS Amount,
-           CAST(TransactionStartTime AS TIMESTAMPTZ) AS ts
+           CAST(CASE WHEN regexp_matches(TransactionStartTime, '(Z|[+-][0-9]{2}:[0-9]{2})$')
+                     THEN TransactionStartTime ELSE TransactionStartTime || 'Z' END AS TIMESTAMPTZ) AS ts
     FROM transactions
 ),
 ref AS (SELECT max(ts) AS r FROM t)

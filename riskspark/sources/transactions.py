@@ -63,3 +63,13 @@ def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("enforceSchema", "false")
         .csv(path)
     )
+
+
+def ingest_transactions(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
+    """Type the raw feed, write it as the transaction table at ``path`` and read it back.
+
+    The job fails on start-time text that fits no accepted form, so a bad
+    record stops the load instead of vanishing from later counts.
+    """
+    write_transaction_table(typed_transactions(raw), path)
+    return spark.read.schema(typed_transactions(raw).schema).parquet(path)

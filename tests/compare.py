@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = ("transactions", "feature_requests", "model_runs", "cv_scores", "scored_holdout")
 
 
-def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
+def duckdb_result(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cursor = con.execute(sql)
+    columns = [d[0] for d in cursor.description]
+    return columns, cursor.fetchall()
 
 
 def _norm(value):
@@ -33,10 +36,12 @@ def _norm(value):
             return _norm(value.item())
         except (ValueError, AttributeError):
             pass
-    if isinstance(value, pd.Timestamp):
+    if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
-            value = value.tz_convert("UTC").tz_localize(None)
-        return value.to_pydatetime()
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return value
+    if isinstance(value, decimal.Decimal):
+        return round(float(value), 6)
     if isinstance(value, dict):
         return tuple(sorted(value.items()))
     if hasattr(value, "tolist"):
@@ -48,10 +53,10 @@ def _norm(value):
     return value
 
 
-def rows_of(pdf: pd.DataFrame) -> list[tuple]:
+def rows_of(records: list[tuple]) -> list[tuple]:
     out = []
-    for record in pdf.astype(object).itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (v is pd.NA or v is pd.NaT) else v) for v in record))
+    for record in records:
+        out.append(tuple(_norm(v) for v in record))
     return sorted(out, key=repr)
 
 
@@ -63,10 +68,10 @@ def spark_rows(df) -> list[tuple]:
 
 
 def assert_same(spark_df, folder: str, sql: str) -> None:
-    expected = duckdb_result(folder, sql)
-    assert list(expected.columns) == spark_df.columns
+    columns, records = duckdb_result(folder, sql)
+    assert columns == spark_df.columns
     got = spark_rows(spark_df)
-    want = rows_of(expected)
+    want = rows_of(records)
     assert len(got) == len(want)
     mismatches = [(g, w) for g, w in zip(got, want) if g != w]
     assert not mismatches, mismatches[:5]
