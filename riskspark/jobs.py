@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskspark.functions.timestamps import parse_start_time, time_parts as utc_time_parts
-from riskspark.operators import features, rfm, vocabulary
+from riskspark.operators import features, rfm, segments, vocabulary
+from riskspark.plans import training_data
 from riskspark.session import new_folder
 from riskspark.sources import transactions as tx_source
 from riskspark.sources.tables import read_table
@@ -80,3 +81,60 @@ def customer_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_rfm_features(spark: SparkSession, folder: str) -> DataFrame:
     return features.customer_rfm_features(_transactions(spark, folder))
+
+
+def rfm_scaled(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.rfm_scaled(rfm.rfm_table(_transactions(spark, folder)))
+
+
+def _fixed_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.assign_segments(segments.scale_rfm(rfm.rfm_table(_transactions(spark, folder))))
+
+
+def assign_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return _fixed_segments(spark, folder).select("CustomerId", "Cluster", "distance_sq")
+
+
+def cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.cluster_profile(_fixed_segments(spark, folder))
+
+
+def cluster_risk_score(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.cluster_risk_score(segments.cluster_profile(_fixed_segments(spark, folder)))
+
+
+def riskiest_cluster(spark: SparkSession, folder: str) -> DataFrame:
+    profile = segments.cluster_profile(_fixed_segments(spark, folder))
+    return segments.riskiest_cluster(segments.cluster_risk_score(profile))
+
+
+def high_risk_flag(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.flag_riskiest(_fixed_segments(spark, folder)).select("CustomerId", "Cluster", "is_high_risk")
+
+
+def kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    scaled = segments.scale_rfm(rfm.rfm_table(_transactions(spark, folder)))
+    return segments.kmeans_segments(scaled).select(
+        "CustomerId", "Cluster", "centre_monetary", "centre_frequency", "centre_recency")
+
+
+def proxy_target(spark: SparkSession, folder: str) -> DataFrame:
+    scaled = segments.scale_rfm(rfm.rfm_table(_transactions(spark, folder)))
+    members = segments.kmeans_segments(scaled)
+    return segments.flag_riskiest(members).select(
+        "CustomerId", "Monetary", "Frequency", "Recency", "Cluster", "is_high_risk")
+
+
+def features_join_target(spark: SparkSession, folder: str) -> DataFrame:
+    labelled = training_data.labelled_with_default_centres(_transactions(spark, folder))
+    return training_data.features_join_target(labelled)
+
+
+def model_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    labelled = training_data.labelled_with_default_centres(_transactions(spark, folder))
+    return training_data.model_matrix(labelled)
+
+
+def training_table(spark: SparkSession, folder: str) -> DataFrame:
+    labelled = training_data.labelled_with_kmeans(_transactions(spark, folder))
+    return training_data.training_table(labelled, keep_key=True)
