@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskspark.functions.timestamps import parse_start_time, time_parts as utc_time_parts
-from riskspark.operators import features, rfm, segments, vocabulary
+from riskspark.functions.scoring import credit_score as score_of
+from riskspark.operators import features, metrics, rfm, runs, segments, vocabulary
 from riskspark.plans import training_data
 from riskspark.session import new_folder
-from riskspark.sources import transactions as tx_source
+from riskspark.sources import run_store, transactions as tx_source
 from riskspark.sources.tables import read_table
 
 
@@ -138,3 +139,56 @@ def model_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def training_table(spark: SparkSession, folder: str) -> DataFrame:
     labelled = training_data.labelled_with_kmeans(_transactions(spark, folder))
     return training_data.training_table(labelled, keep_key=True)
+
+
+def confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.confusion_counts(read_table(spark, folder, "scored_holdout"))
+
+
+def classification_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.classification_metrics(metrics.confusion_counts(read_table(spark, folder, "scored_holdout")))
+
+
+def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.roc_auc(read_table(spark, folder, "scored_holdout"))
+
+
+def roc_auc_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.roc_auc_approx(read_table(spark, folder, "scored_holdout"))
+
+
+def credit_score(spark: SparkSession, folder: str) -> DataFrame:
+    scored = read_table(spark, folder, "scored_holdout")
+    return scored.select("run_id", "CustomerId", "probability", score_of(F.col("probability")).alias("credit_score"))
+
+
+def champion(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.champion(read_table(spark, folder, "model_runs"))
+
+
+def latest_champion(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.latest_champion(read_table(spark, folder, "model_runs"))
+
+
+def champion_history(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.champion_history(read_table(spark, folder, "model_runs"))
+
+
+def cv_results(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.cv_results(read_table(spark, folder, "cv_scores"))
+
+
+def best_candidate(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.best_candidate(read_table(spark, folder, "cv_scores"))
+
+
+def metrics_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.metrics_audit(read_table(spark, folder, "model_runs"), read_table(spark, folder, "scored_holdout"))
+
+
+def run_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.run_leaderboard(read_table(spark, folder, "model_runs"), read_table(spark, folder, "scored_holdout"))
+
+
+def run_table(spark: SparkSession, folder: str) -> DataFrame:
+    return run_store.merge_runs(spark, read_table(spark, folder, "model_runs"), new_folder(spark, "run-table"))
