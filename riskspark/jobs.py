@@ -8,17 +8,20 @@ output put them under the session's work folder (see ``session.work_dir``).
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
 from riskspark.functions.timestamps import parse_start_time, time_parts as utc_time_parts
 from riskspark.functions.scoring import credit_score as score_of
-from riskspark.operators import features, metrics, rfm, runs, segments, vocabulary
-from riskspark.plans import training_data
-from riskspark.session import new_folder
+from riskspark.operators import features, metrics, models, rfm, runs, segments, splits, vocabulary
+from riskspark.plans import leaderboard, scoring, training_data
+from riskspark.session import new_folder, work_dir
 from riskspark.sources import run_store, transactions as tx_source
-from riskspark.sources.tables import read_table
+from riskspark.sources.tables import read_table, table_path
 
 
 def _transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,3 +195,124 @@ def run_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_table(spark: SparkSession, folder: str) -> DataFrame:
     return run_store.merge_runs(spark, read_table(spark, folder, "model_runs"), new_folder(spark, "run-table"))
+
+
+def _matrix_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    labelled = training_data.labelled_with_default_centres(_transactions(spark, folder))
+    return training_data.feature_vectors(labelled, training_data.fit_vocabulary(labelled))
+
+
+def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
+    return splits.stratified_split(_matrix_vectors(spark, folder)).select("CustomerId", "label", "part")
+
+
+def split_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    return splits.split_sizes(splits.stratified_split(_matrix_vectors(spark, folder)))
+
+
+def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
+    split = splits.stratified_split(_matrix_vectors(spark, folder))
+    return splits.stratified_folds(split).select("CustomerId", "label", "fold")
+
+
+def _fit_all(spark: SparkSession, folder: str, candidate: models.Candidate) -> DataFrame:
+    vectors = _matrix_vectors(spark, folder).persist()
+    model = models.fit(candidate, vectors)
+    return models.probabilities(model, vectors, ["CustomerId"])
+
+
+def fit_logistic(spark: SparkSession, folder: str) -> DataFrame:
+    return _fit_all(spark, folder, models.Candidate("LogisticRegression", 2, {"C": 1}))
+
+
+def fit_forest(spark: SparkSession, folder: str) -> DataFrame:
+    return _fit_all(spark, folder, models.Candidate("RandomForest", 5, {"max_depth": None, "n_estimators": 100}))
+
+
+def fit_boosted(spark: SparkSession, folder: str) -> DataFrame:
+    return _fit_all(spark, folder, models.Candidate(
+        "XGBoost", 7, {"learning_rate": 0.1, "max_depth": 5, "n_estimators": 100}))
+
+
+def grid_search(spark: SparkSession, folder: str) -> DataFrame:
+    train = splits.stratified_folds(splits.stratified_split(_matrix_vectors(spark, folder))).persist()
+    results = models.grid_search(train).persist()
+    n_train = train.count()
+    for candidate in models.best_of_grid(results).values():
+        models.fit(candidate, train, n_train)
+    return results
+
+
+def model_store(spark: SparkSession, folder: str) -> str:
+    """The model store of one input folder, under the session's work folder."""
+    digest = hashlib.md5(table_path(folder, "transactions").encode()).hexdigest()[:16]
+    return f"{work_dir(spark)}/model-store/{digest}"
+
+
+def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    result = leaderboard.train_and_register(spark, _transactions(spark, folder), model_store(spark, folder))
+    return result.leaderboard
+
+
+def _champion(spark: SparkSession, folder: str):
+    return leaderboard.ensure_champion(spark, _transactions(spark, folder), model_store(spark, folder))
+
+
+def predict_probability(spark: SparkSession, folder: str) -> DataFrame:
+    model, row = _champion(spark, folder)
+    table = run_store.read_run_table(spark, leaderboard.store_paths(model_store(spark, folder))["runs"])
+    session = table.where(F.col("run_id") == row.run_id).first().session_id
+    split_path = f"{leaderboard.store_paths(model_store(spark, folder))['splits']}/{session}"
+    test = spark.read.parquet(split_path).where(F.col("part") == "test").select("CustomerId")
+    customers = features.customer_features(_transactions(spark, folder)).join(test, "CustomerId", "left_semi")
+    scored = scoring.score_feature_table(model, customers)
+    return scored.select("CustomerId", F.col("risk_probability").alias("probability"),
+                         (F.col("risk_probability") > 0.5).cast("int").alias("predicted"))
+
+
+def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    model, row = _champion(spark, folder)
+    path = new_folder(spark, "model-roundtrip")
+    model.write().save(path)
+    store = leaderboard.store_paths(model_store(spark, folder))["runs"]
+    record = run_store.read_run_table(spark, store).where(F.col("run_id") == row.run_id).select(
+        F.md5(F.concat(F.col("run_id"), F.lit(path))).alias("run_id"),
+        *[F.lit(path).alias(c) if c == "model_path" else F.lit(None).cast(t).alias(c)
+          if c in ("registered_name", "registered_version") else F.col(c)
+          for c, t in [(f.name, f.dataType) for f in run_store.MODEL_RUN_SCHEMA.fields] if c != "run_id"])
+    run_store.merge_runs(spark, record, store)
+    saved_path = run_store.read_run_table(spark, store).where(F.col("model_path") == path).first().model_path
+    loaded = PipelineModel.load(saved_path)
+    customers = features.customer_features(_transactions(spark, folder))
+    before = scoring.score_feature_table(model, customers).select(
+        "CustomerId", F.col("risk_probability").alias("probability_saved"))
+    after = scoring.score_feature_table(loaded, customers).select(
+        "CustomerId", F.col("risk_probability").alias("probability_loaded"))
+    return before.join(after, "CustomerId")
+
+
+def score_customers(spark: SparkSession, folder: str) -> DataFrame:
+    model, _ = _champion(spark, folder)
+    return scoring.score_feature_table(model, features.customer_features(_transactions(spark, folder)))
+
+
+def _feature_list(spark: SparkSession, folder: str) -> PipelineModel:
+    """A pipeline carrying only the vocabulary fitted on the folder's transactions."""
+    modes = features.modal_categories(_transactions(spark, folder))
+    return PipelineModel(stages=[vocabulary.ModalIndicatorEncoder().fit(modes)])
+
+
+def parse_feature_records(spark: SparkSession, folder: str) -> DataFrame:
+    return scoring.parse_feature_records(read_table(spark, folder, "feature_requests"), _feature_list(spark, folder))
+
+
+def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
+    return scoring.rejected_records(read_table(spark, folder, "feature_requests"), _feature_list(spark, folder))
+
+
+def score_batch(spark: SparkSession, folder: str) -> DataFrame:
+    model, _ = _champion(spark, folder)
+    scored = scoring.score_requests(read_table(spark, folder, "feature_requests"), model)
+    path = new_folder(spark, "scored-requests")
+    scored.write.parquet(path)
+    return spark.read.parquet(path)

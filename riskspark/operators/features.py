@@ -1,14 +1,14 @@
 """Per-customer behavioural features.
 
-One grouping by customer computes every numeric statistic (and the RFM
-values); the modal category and channel come from per-(customer, value)
-counts. Both reductions aggregate partially on the map side, so a customer
-holding a large share of the rows costs one row per map task in the shuffle.
+One grouping by customer computes every statistic, the RFM values and the
+modal category and channel: one scan and one shuffle. The grouping
+aggregates partially on the map side, so a customer holding a large share
+of the rows costs one buffer per map task in the shuffle, not its rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskspark.functions.timestamps import parse_start_time, time_parts, whole_days_between
@@ -28,8 +28,9 @@ def _typed_rows(raw: DataFrame) -> DataFrame:
     return (
         raw.where(F.col("CustomerId").isNotNull())
         .select("CustomerId", F.nanvl(F.col("Amount"), F.lit(None).cast("double")).alias("Amount"),
-                start.alias("start_time"))
-        .select("CustomerId", "Amount", "start_time", *[c.alias(n) for n, c in parts.items()])
+                start.alias("start_time"), "ProductCategory", "ChannelId")
+        .select("CustomerId", "Amount", "start_time", "ProductCategory", "ChannelId",
+                *[c.alias(n) for n, c in parts.items()])
     )
 
 
@@ -40,6 +41,8 @@ def customer_statistics(raw: DataFrame) -> DataFrame:
     columns computes and shuffles only those.
     """
     return _typed_rows(raw).groupBy("CustomerId").agg(
+        F.coalesce(F.mode("ProductCategory", True), F.lit(UNKNOWN)).alias("modal_category"),
+        F.coalesce(F.mode("ChannelId", True), F.lit(UNKNOWN)).alias("modal_channel"),
         F.coalesce(F.sum("Amount"), F.lit(0.0)).alias("Amount_sum"),
         F.avg("Amount").alias("Amount_mean"),
         F.stddev_samp("Amount").alias("Amount_std"),
@@ -64,38 +67,15 @@ def time_stats(raw: DataFrame) -> DataFrame:
     return customer_statistics(raw).select("CustomerId", *TIME_FEATURES)
 
 
-def _mode(raw: DataFrame, source: str, name: str) -> DataFrame:
-    counts = (
-        raw.where(F.col("CustomerId").isNotNull() & F.col(source).isNotNull())
-        .groupBy("CustomerId", source).agg(F.count(F.lit(1)).alias("n"))
-    )
-    order = Window.partitionBy("CustomerId").orderBy(F.desc("n"), F.asc(source))
-    return (counts.withColumn("rank", F.row_number().over(order))
-            .where(F.col("rank") == 1)
-            .select("CustomerId", F.col(source).alias(name)))
-
-
 def modal_categories(raw: DataFrame) -> DataFrame:
     """Most frequent category and channel per customer; ties go to the smallest text, none gives 'Unknown'."""
-    customers = raw.where(F.col("CustomerId").isNotNull()).select("CustomerId").distinct()
-    return _attach_modes(customers, raw)
-
-
-def _attach_modes(customers: DataFrame, raw: DataFrame) -> DataFrame:
-    out = customers
-    for name, source in MODE_COLUMNS.items():
-        out = out.join(_mode(raw, source, name), "CustomerId", "left")
-    return out.select(
-        *[c for c in customers.columns],
-        *[F.coalesce(F.col(name), F.lit(UNKNOWN)).alias(name) for name in MODE_COLUMNS],
-    )
+    return customer_statistics(raw).select("CustomerId", *MODE_COLUMNS)
 
 
 def customer_features(raw: DataFrame) -> DataFrame:
     """The feature table: amount and time statistics with nulls as 0, and the two modal values."""
-    stats = customer_statistics(raw).select(
-        "CustomerId", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in NUMERIC_FEATURES])
-    return _attach_modes(stats, raw)
+    return customer_statistics(raw).select(
+        "CustomerId", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in NUMERIC_FEATURES], *MODE_COLUMNS)
 
 
 def customer_rfm_features(raw: DataFrame, ref: ReferenceDate = None) -> DataFrame:
@@ -107,5 +87,6 @@ def customer_rfm_features(raw: DataFrame, ref: ReferenceDate = None) -> DataFram
         "Frequency",
         whole_days_between(F.col("last_time"), ref_col).alias("Recency"),
         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in NUMERIC_FEATURES],
+        *MODE_COLUMNS,
     )
-    return _attach_modes(stats, raw)
+    return stats
