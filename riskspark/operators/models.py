@@ -61,7 +61,7 @@ def estimator(candidate: Candidate, n_rows: int, seed: int = SEED):
     p = candidate.params
     if candidate.family == "LogisticRegression":
         return LogisticRegression(maxIter=1000, regParam=1.0 / (float(p["C"]) * n_rows), elasticNetParam=0.0,
-                                  standardization=False, tol=1e-9, featuresCol="features", labelCol="label")
+                                  standardization=False, tol=1e-7, featuresCol="features", labelCol="label")
     depth = MAX_TREE_DEPTH if p["max_depth"] is None else int(p["max_depth"])
     if candidate.family == "RandomForest":
         return RandomForestClassifier(numTrees=int(p["n_estimators"]), maxDepth=depth, featureSubsetStrategy="sqrt",
