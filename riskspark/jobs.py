@@ -19,6 +19,7 @@ from riskspark.functions.timestamps import parse_start_time, time_parts as utc_t
 from riskspark.functions.scoring import credit_score as score_of
 from riskspark.operators import features, metrics, models, rfm, runs, segments, splits, vocabulary
 from riskspark.plans import leaderboard, scoring, training_data
+from riskspark.streaming import rfm_stream as rfm_streaming, score_stream as score_streaming
 from riskspark.session import new_folder, work_dir
 from riskspark.sources import run_store, transactions as tx_source
 from riskspark.sources.tables import read_table, table_path
@@ -316,3 +317,27 @@ def score_batch(spark: SparkSession, folder: str) -> DataFrame:
     path = new_folder(spark, "scored-requests")
     scored.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def _stream_glob(folder: str, name: str) -> str:
+    """A glob naming one table's file (or folder of files) for a file stream source."""
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
+def rfm_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the RFM stream over the transaction files until all have arrived; return the current table."""
+    base = new_folder(spark, "rfm-stream")
+    query = rfm_streaming.start_rfm_stream(spark, _stream_glob(folder, "transactions"), f"{base}/sink",
+                                           f"{base}/checkpoint")
+    query.awaitTermination()
+    return rfm_streaming.current_rfm(spark, f"{base}/sink")
+
+
+def score_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the request files as a stream with the registered champion; return the sink's rows."""
+    model, _ = _champion(spark, folder)
+    base = new_folder(spark, "score-stream")
+    query = score_streaming.start_score_stream(spark, model, _stream_glob(folder, "feature_requests"),
+                                               f"{base}/sink", f"{base}/checkpoint")
+    query.awaitTermination()
+    return score_streaming.read_scored(spark, f"{base}/sink")
