@@ -20,7 +20,7 @@ from riskspark.functions.scoring import credit_score as score_of
 from riskspark.operators import features, metrics, models, rfm, runs, segments, splits, vocabulary
 from riskspark.plans import leaderboard, scoring, training_data
 from riskspark.streaming import rfm_stream as rfm_streaming, score_stream as score_streaming
-from riskspark.session import new_folder, work_dir
+from riskspark.session import cut_lineage, new_folder, work_dir
 from riskspark.sources import run_store, transactions as tx_source
 from riskspark.sources.tables import read_table, table_path
 
@@ -217,7 +217,7 @@ def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fit_all(spark: SparkSession, folder: str, candidate: models.Candidate) -> DataFrame:
-    vectors = _matrix_vectors(spark, folder).persist()
+    vectors = cut_lineage(_matrix_vectors(spark, folder)).persist()
     model = models.fit(candidate, vectors)
     return models.probabilities(model, vectors, ["CustomerId"])
 
@@ -236,7 +236,7 @@ def fit_boosted(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def grid_search(spark: SparkSession, folder: str) -> DataFrame:
-    train = splits.stratified_folds(splits.stratified_split(_matrix_vectors(spark, folder))).persist()
+    train = cut_lineage(splits.stratified_folds(splits.stratified_split(_matrix_vectors(spark, folder)))).persist()
     results = models.grid_search(train).persist()
     n_train = train.count()
     for candidate in models.best_of_grid(results).values():

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskspark.operators import segments
+from riskspark.session import cut_lineage
 from riskspark.operators.features import NUMERIC_FEATURES, customer_rfm_features
 from riskspark.operators.rfm import ReferenceDate
 from riskspark.operators.vocabulary import ModalIndicatorEncoder, ModalIndicatorModel
@@ -31,7 +32,7 @@ def labelled_with_default_centres(raw: DataFrame, ref: ReferenceDate = None) ->
 def labelled_with_kmeans(raw: DataFrame, ref: ReferenceDate = None, k: int = 3, seed: int = 42,
                          starts: int = 10, parallelism: int = 4) -> DataFrame:
     """Customer table with RFM, features, the k-means Cluster and is_high_risk."""
-    customers = customer_rfm_features(raw, ref).persist(StorageLevel.MEMORY_AND_DISK)
+    customers = cut_lineage(customer_rfm_features(raw, ref))
     members = segments.kmeans_segments(segments.scale_rfm(customers), k=k, starts=starts, seed=seed,
                                        parallelism=parallelism)
     return segments.flag_riskiest(members)

@@ -65,3 +65,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def session_time_zone(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.session.timeZone") or "UTC"
+
+
+def cut_lineage(df):
+    """A reliable checkpoint of ``df`` in the work folder: later plans start from the written rows.
+
+    Iterative jobs (k-means starts, grid searches) read the checkpoint
+    instead of replaying the whole lineage, and a lost executor costs a
+    re-read, not a recomputation.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
