@@ -13,12 +13,13 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskspark.operators import metrics
+from riskspark.operators.logistic import SummedLossLogisticRegression
 
 # Deepest tree MLlib grows; an unlimited depth in a grid is fitted at this depth.
 MAX_TREE_DEPTH = 30
@@ -55,13 +56,12 @@ def estimator(candidate: Candidate, n_rows: int, seed: int = SEED):
     """The MLlib estimator of a candidate, for a fit over ``n_rows`` rows.
 
     Logistic regression minimises C x (summed log-loss) + |w|^2 / 2 on
-    unscaled features, which is MLlib's mean-loss objective with
-    regParam = 1 / (C n).
+    unscaled features by distributed Newton steps; ``n_rows`` only matters
+    to estimators whose objective averages the loss.
     """
     p = candidate.params
     if candidate.family == "LogisticRegression":
-        return LogisticRegression(maxIter=1000, regParam=1.0 / (float(p["C"]) * n_rows), elasticNetParam=0.0,
-                                  standardization=False, tol=1e-7, featuresCol="features", labelCol="label")
+        return SummedLossLogisticRegression(C=float(p["C"]), featuresCol="features", labelCol="label")
     depth = MAX_TREE_DEPTH if p["max_depth"] is None else int(p["max_depth"])
     if candidate.family == "RandomForest":
         return RandomForestClassifier(numTrees=int(p["n_estimators"]), maxDepth=depth, featureSubsetStrategy="sqrt",
