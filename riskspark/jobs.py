@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from riskspark.functions.timestamps import parse_start_time, time_parts as utc_time_parts
 from riskspark.functions.scoring import credit_score as score_of
-from riskspark.operators import features, metrics, models, rfm, runs, segments, splits, vocabulary
-from riskspark.plans import leaderboard, scoring, training_data
+from riskspark.operators import binning, drift, features, metrics, models, rfm, runs, segments, splits, vocabulary
+from riskspark.plans import leaderboard, scorecard as scorecards, scoring, training_data
 from riskspark.streaming import rfm_stream as rfm_streaming, score_stream as score_streaming
 from riskspark.session import cut_lineage, new_folder, work_dir
 from riskspark.sources import run_store, transactions as tx_source
@@ -341,3 +341,24 @@ def score_stream(spark: SparkSession, folder: str) -> DataFrame:
                                                f"{base}/sink", f"{base}/checkpoint")
     query.awaitTermination()
     return score_streaming.read_scored(spark, f"{base}/sink")
+
+
+def woe_iv(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of evidence and information value of every feature against the k-means proxy label."""
+    labelled = cut_lineage(training_data.labelled_with_kmeans(_transactions(spark, folder)))
+    return binning.woe_iv(labelled)
+
+
+def scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Points per feature bin from a scorecard fitted to the boosted model's log-odds."""
+    labelled = cut_lineage(training_data.labelled_with_kmeans(_transactions(spark, folder)))
+    boosted = cut_lineage(scorecards.boosted_probabilities(labelled))
+    return scorecards.scorecard(labelled, boosted)
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly PSI of every scoring feature in valid requests against the first month."""
+    records = read_table(spark, folder, "feature_requests")
+    checked = scoring.parse_requests(records, _feature_list(spark, folder), keep=("received_at",))
+    valid = cut_lineage(checked.where(F.col("error").isNull()))
+    return drift.feature_drift(valid, list(features.NUMERIC_FEATURES))

@@ -9,15 +9,17 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "riskspark", shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
+                  driver_memory: str = "16g", extra: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs assume.
 
     Times are read and written in UTC, adaptive execution re-plans joins and
-    shuffles at run time, and the web UI is off.
+    shuffles at run time, and the web UI is off. ``driver_memory`` applies
+    only when this call starts the JVM (in local mode the driver runs every task).
     """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
