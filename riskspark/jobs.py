@@ -118,13 +118,13 @@ def high_risk_flag(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
-    scaled = segments.scale_rfm(rfm.rfm_table(_transactions(spark, folder)))
+    scaled = cut_lineage(segments.scale_rfm(rfm.rfm_table(_transactions(spark, folder))))
     return segments.kmeans_segments(scaled).select(
         "CustomerId", "Cluster", "centre_monetary", "centre_frequency", "centre_recency")
 
 
 def proxy_target(spark: SparkSession, folder: str) -> DataFrame:
-    scaled = segments.scale_rfm(rfm.rfm_table(_transactions(spark, folder)))
+    scaled = cut_lineage(segments.scale_rfm(rfm.rfm_table(_transactions(spark, folder))))
     members = segments.kmeans_segments(scaled)
     return segments.flag_riskiest(members).select(
         "CustomerId", "Monetary", "Frequency", "Recency", "Cluster", "is_high_risk")

@@ -17,6 +17,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskspark.session import cut_lineage
+
 RFM = ["Monetary", "Frequency", "Recency"]
 SCALED = [f"{c}_scaled" for c in RFM]
 
@@ -83,7 +85,7 @@ def flag_riskiest(members: DataFrame) -> DataFrame:
 
 
 def fit_kmeans_centres(scaled: DataFrame, k: int = 3, starts: int = 10, seed: int = 42, max_iter: int = 300,
-                       tol: float = 1e-9, parallelism: int = 4) -> list[tuple[float, float, float]]:
+                       tol: float = 1e-9, parallelism: int = 10) -> list[tuple[float, float, float]]:
     """Centres of the best of ``starts`` k-means runs (lowest total squared distance).
 
     Each start is an MLlib fit with its own seed, run to convergence; starts
@@ -91,7 +93,7 @@ def fit_kmeans_centres(scaled: DataFrame, k: int = 3, starts: int = 10, seed: in
     distinct and sorted by (Monetary, Frequency, Recency), which numbers the
     clusters. Fewer than k centres are returned when there are fewer distinct points.
     """
-    points = scaled.select(*SCALED, array_to_vector(F.array(*SCALED)).alias("features")).persist(
+    points = cut_lineage(scaled.select(*SCALED, array_to_vector(F.array(*SCALED)).alias("features"))).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
         few = _few_distinct_points(points, k)

@@ -30,7 +30,7 @@ def labelled_with_default_centres(raw: DataFrame, ref: ReferenceDate = None) ->
 
 
 def labelled_with_kmeans(raw: DataFrame, ref: ReferenceDate = None, k: int = 3, seed: int = 42,
-                         starts: int = 10, parallelism: int = 4) -> DataFrame:
+                         starts: int = 10, parallelism: int = 10) -> DataFrame:
     """Customer table with RFM, features, the k-means Cluster and is_high_risk."""
     customers = cut_lineage(customer_rfm_features(raw, ref))
     members = segments.kmeans_segments(segments.scale_rfm(customers), k=k, starts=starts, seed=seed,
