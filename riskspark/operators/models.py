@@ -81,7 +81,7 @@ def probabilities(model, rows: DataFrame, keep: list[str]) -> DataFrame:
     return scored.select(*keep, vector_to_array("probability")[1].alias("probability"))
 
 
-def grid_search(train: DataFrame, families: list[str] | None = None, parallelism: int = 8) -> DataFrame:
+def grid_search(train: DataFrame, families: list[str] | None = None, parallelism: int = 16) -> DataFrame:
     """Mean held-out AUC over the folds of every candidate of every family.
 
     ``train`` holds features, label and fold. Returns family, candidate,
