@@ -30,24 +30,29 @@ def _transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reference_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The default reference date: the latest start time over every transaction."""
     return rfm.reference_date(_transactions(spark, folder))
 
 
 def recency_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: last start time and whole days from it to the reference date."""
     return rfm.recency_days(_transactions(spark, folder))
 
 
 def rfm_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: recency, frequency and signed monetary value."""
     return rfm.rfm_table(_transactions(spark, folder))
 
 
 def parse_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    """Every transaction's start-time text with the UTC instant it denotes."""
     raw = _transactions(spark, folder)
     return raw.select("TransactionId", "TransactionStartTime",
                       parse_start_time(F.col("TransactionStartTime")).alias("start_time"))
 
 
 def time_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hour, day of month and month of every transaction's start time, in UTC."""
     raw = _transactions(spark, folder)
     parsed = raw.select("TransactionId", parse_start_time(F.col("TransactionStartTime")).alias("start_time"))
     parts = utc_time_parts(spark, F.col("start_time"))
@@ -55,40 +60,49 @@ def time_parts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw feed typed and written as the transaction table, read back."""
     return tx_source.ingest_transactions(spark, _transactions(spark, folder), new_folder(spark, "transactions"))
 
 
 def amount_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: sum, mean, sample deviation, minimum and maximum of amounts."""
     return features.amount_stats(_transactions(spark, folder))
 
 
 def time_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: mean and deviation of the hour, mean day and mean month."""
     return features.time_stats(_transactions(spark, folder))
 
 
 def modal_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: most frequent category and channel, or 'Unknown'."""
     return features.modal_categories(_transactions(spark, folder))
 
 
 def category_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """The indicator columns the feature table gets, in position order."""
     return vocabulary.vocabulary_frame(features.modal_categories(_transactions(spark, folder)))
 
 
 def one_hot_modes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer and vocabulary column: the 0/1 indicator, in long form."""
     modes = features.modal_categories(_transactions(spark, folder))
     model = vocabulary.ModalIndicatorEncoder().fit(modes)
     return vocabulary.one_hot_long(modes, model)
 
 
 def customer_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-customer feature table used for training and scoring."""
     return features.customer_features(_transactions(spark, folder))
 
 
 def customer_rfm_features(spark: SparkSession, folder: str) -> DataFrame:
+    """RFM values and behavioural features of every customer in one table."""
     return features.customer_rfm_features(_transactions(spark, folder))
 
 
 def rfm_scaled(spark: SparkSession, folder: str) -> DataFrame:
+    """Monetary, frequency and recency scaled to [0, 1] over all customers."""
     return segments.rfm_scaled(rfm.rfm_table(_transactions(spark, folder)))
 
 
@@ -97,33 +111,40 @@ def _fixed_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assign_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: the nearest fixed segment centre and the squared distance to it."""
     return _fixed_segments(spark, folder).select("CustomerId", "Cluster", "distance_sq")
 
 
 def cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fixed-centre segment: size and unscaled mean RFM values."""
     return segments.cluster_profile(_fixed_segments(spark, folder))
 
 
 def cluster_risk_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fixed-centre segment: risk score from unscaled means."""
     return segments.cluster_risk_score(segments.cluster_profile(_fixed_segments(spark, folder)))
 
 
 def riskiest_cluster(spark: SparkSession, folder: str) -> DataFrame:
+    """The fixed-centre segment with the highest risk score."""
     profile = segments.cluster_profile(_fixed_segments(spark, folder))
     return segments.riskiest_cluster(segments.cluster_risk_score(profile))
 
 
 def high_risk_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: fixed-centre segment and 1 when it is the riskiest."""
     return segments.flag_riskiest(_fixed_segments(spark, folder)).select("CustomerId", "Cluster", "is_high_risk")
 
 
 def kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: k-means segment (best of 10 starts) and its centre."""
     scaled = cut_lineage(segments.scale_rfm(rfm.rfm_table(_transactions(spark, folder))))
     return segments.kmeans_segments(scaled).select(
         "CustomerId", "Cluster", "centre_monetary", "centre_frequency", "centre_recency")
 
 
 def proxy_target(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: RFM values, k-means segment and the proxy high-risk label."""
     scaled = cut_lineage(segments.scale_rfm(rfm.rfm_table(_transactions(spark, folder))))
     members = segments.kmeans_segments(scaled)
     return segments.flag_riskiest(members).select(
@@ -131,70 +152,86 @@ def proxy_target(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def features_join_target(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer features beside the fixed-centre high-risk label."""
     labelled = training_data.labelled_with_default_centres(_transactions(spark, folder))
     return training_data.features_join_target(labelled)
 
 
 def model_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per labelled customer: feature array and label for model fitting."""
     labelled = training_data.labelled_with_default_centres(_transactions(spark, folder))
     return training_data.model_matrix(labelled)
 
 
 def training_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The modelling table: feature arrays with the k-means proxy label."""
     labelled = training_data.labelled_with_kmeans(_transactions(spark, folder))
     return training_data.training_table(labelled, keep_key=True)
 
 
 def confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: true and false positives and negatives of hold-out predictions."""
     return metrics.confusion_counts(read_table(spark, folder, "scored_holdout"))
 
 
 def classification_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: accuracy, precision, recall and F1 of hold-out predictions."""
     return metrics.classification_metrics(metrics.confusion_counts(read_table(spark, folder, "scored_holdout")))
 
 
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: exact hold-out ROC AUC."""
     return metrics.roc_auc(read_table(spark, folder, "scored_holdout"))
 
 
 def roc_auc_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: hold-out ROC AUC from per-bucket counts only."""
     return metrics.roc_auc_approx(read_table(spark, folder, "scored_holdout"))
 
 
 def credit_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Every scored hold-out row with its credit score."""
     scored = read_table(spark, folder, "scored_holdout")
     return scored.select("run_id", "CustomerId", "probability", score_of(F.col("probability")).alias("credit_score"))
 
 
 def champion(spark: SparkSession, folder: str) -> DataFrame:
+    """Per training session: the champion family run."""
     return runs.champion(read_table(spark, folder, "model_runs"))
 
 
 def latest_champion(spark: SparkSession, folder: str) -> DataFrame:
+    """Per registered name: the latest version and where its model is stored."""
     return runs.latest_champion(read_table(spark, folder, "model_runs"))
 
 
 def champion_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per registered version: its session's champion run and AUC."""
     return runs.champion_history(read_table(spark, folder, "model_runs"))
 
 
 def cv_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and complete candidate: mean, deviation and rank of fold AUCs."""
     return runs.cv_results(read_table(spark, folder, "cv_scores"))
 
 
 def best_candidate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: the candidate with the best mean fold AUC."""
     return runs.best_candidate(read_table(spark, folder, "cv_scores"))
 
 
 def metrics_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: logged AUC and F1 beside the values recomputed from scored rows."""
     return runs.metrics_audit(read_table(spark, folder, "model_runs"), read_table(spark, folder, "scored_holdout"))
 
 
 def run_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: recomputed hold-out metrics and rank within its session."""
     return runs.run_leaderboard(read_table(spark, folder, "model_runs"), read_table(spark, folder, "scored_holdout"))
 
 
 def run_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The logged runs merged into a run table keyed by run id."""
     return run_store.merge_runs(spark, read_table(spark, folder, "model_runs"), new_folder(spark, "run-table"))
 
 
@@ -204,14 +241,17 @@ def _matrix_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: train or test part of the stratified 80/20 split."""
     return splits.stratified_split(_matrix_vectors(spark, folder)).select("CustomerId", "label", "part")
 
 
 def split_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers per part and class of the stratified split."""
     return splits.split_sizes(splits.stratified_split(_matrix_vectors(spark, folder)))
 
 
 def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
+    """Per training customer: one of three stratified folds."""
     split = splits.stratified_split(_matrix_vectors(spark, folder))
     return splits.stratified_folds(split).select("CustomerId", "label", "fold")
 
@@ -223,19 +263,23 @@ def _fit_all(spark: SparkSession, folder: str, candidate: models.Candidate) -> D
 
 
 def fit_logistic(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: probability from L2 logistic regression with C = 1."""
     return _fit_all(spark, folder, models.Candidate("LogisticRegression", 2, {"C": 1}))
 
 
 def fit_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: probability from a 100-tree forest of unlimited depth."""
     return _fit_all(spark, folder, models.Candidate("RandomForest", 5, {"max_depth": None, "n_estimators": 100}))
 
 
 def fit_boosted(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: probability from 100 boosted rounds of depth 5 at rate 0.1."""
     return _fit_all(spark, folder, models.Candidate(
         "XGBoost", 7, {"learning_rate": 0.1, "max_depth": 5, "n_estimators": 100}))
 
 
 def grid_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean 3-fold validation AUC of all 18 grid candidates; refits each family's best."""
     train = cut_lineage(splits.stratified_folds(splits.stratified_split(_matrix_vectors(spark, folder)))).persist()
     results = models.grid_search(train).persist()
     n_train = train.count()
@@ -251,6 +295,7 @@ def model_store(spark: SparkSession, folder: str) -> str:
 
 
 def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Train, evaluate and register the three families; one row per family."""
     result = leaderboard.train_and_register(spark, _transactions(spark, folder), model_store(spark, folder))
     return result.leaderboard
 
@@ -260,6 +305,7 @@ def _champion(spark: SparkSession, folder: str):
 
 
 def predict_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """Per test customer: the champion's probability and predicted class."""
     model, row = _champion(spark, folder)
     table = run_store.read_run_table(spark, leaderboard.store_paths(model_store(spark, folder))["runs"])
     session = table.where(F.col("run_id") == row.run_id).first().session_id
@@ -272,6 +318,7 @@ def predict_probability(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: the champion's probability before saving and after loading."""
     model, row = _champion(spark, folder)
     path = new_folder(spark, "model-roundtrip")
     model.write().save(path)
@@ -293,6 +340,7 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: the champion's risk probability and credit score."""
     model, _ = _champion(spark, folder)
     return scoring.score_feature_table(model, features.customer_features(_transactions(spark, folder)))
 
@@ -304,14 +352,17 @@ def _feature_list(spark: SparkSession, folder: str) -> PipelineModel:
 
 
 def parse_feature_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid scoring requests with every feature typed."""
     return scoring.parse_feature_records(read_table(spark, folder, "feature_requests"), _feature_list(spark, folder))
 
 
 def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Scoring requests that cannot be scored, with the failed check."""
     return scoring.rejected_records(read_table(spark, folder, "feature_requests"), _feature_list(spark, folder))
 
 
 def score_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct request scored by the champion, or its rejection reason."""
     model, _ = _champion(spark, folder)
     scored = scoring.score_requests(read_table(spark, folder, "feature_requests"), model)
     path = new_folder(spark, "scored-requests")
