@@ -79,21 +79,32 @@ def modal_categories(spark: SparkSession, folder: str) -> DataFrame:
     return features.modal_categories(_transactions(spark, folder))
 
 
+def _saved_vocabulary(spark: SparkSession, modes: DataFrame) -> vocabulary.ModalIndicatorModel:
+    """Fit the indicator vocabulary, save it as a feature-model stage, and use the saved copy."""
+    path = new_folder(spark, "feature-vocabulary")
+    vocabulary.ModalIndicatorEncoder().fit(modes).write().save(path)
+    return vocabulary.ModalIndicatorModel.load(path)
+
+
 def category_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """The indicator columns the feature table gets, in position order."""
-    return vocabulary.vocabulary_frame(features.modal_categories(_transactions(spark, folder)))
+    model = _saved_vocabulary(spark, features.modal_categories(_transactions(spark, folder)))
+    rows = [(k, v, f"{k}_{v}", i) for i, (k, v) in enumerate(zip(model.getOrDefault(model.kinds),
+                                                                 model.getOrDefault(model.values)))]
+    return spark.createDataFrame(rows, "kind string, value string, column_name string, position int")
 
 
 def one_hot_modes(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer and vocabulary column: the 0/1 indicator, in long form."""
     modes = features.modal_categories(_transactions(spark, folder))
-    model = vocabulary.ModalIndicatorEncoder().fit(modes)
-    return vocabulary.one_hot_long(modes, model)
+    return vocabulary.one_hot_long(modes, _saved_vocabulary(spark, modes))
 
 
 def customer_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The per-customer feature table used for training and scoring."""
-    return features.customer_features(_transactions(spark, folder))
+    """The per-customer feature table used for training and scoring; its vocabulary is saved alongside."""
+    table = features.customer_features(_transactions(spark, folder))
+    _saved_vocabulary(spark, table.select(*features.MODE_COLUMNS))
+    return table
 
 
 def customer_rfm_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,7 +177,8 @@ def model_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def training_table(spark: SparkSession, folder: str) -> DataFrame:
     """The modelling table: feature arrays with the k-means proxy label."""
     labelled = training_data.labelled_with_kmeans(_transactions(spark, folder))
-    return training_data.training_table(labelled, keep_key=True)
+    model = _saved_vocabulary(spark, labelled.select(*features.MODE_COLUMNS))
+    return training_data.training_table(labelled, model, keep_key=True)
 
 
 def confusion_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,3 +88,12 @@ def test_roc_auc_approx_close(spark, medium_dir):
         assert (a.roc_auc is None) == (e.roc_auc is None)
         if e.roc_auc is not None:
             assert abs(a.roc_auc - e.roc_auc) <= 0.01 * e.roc_auc
+
+
+def test_every_request_is_parsed_or_rejected(spark, medium_dir):
+    parsed = {r.request_id for r in jobs.parse_feature_records(spark, medium_dir).select("request_id").collect()}
+    rejected = {r.request_id for r in jobs.rejected_records(spark, medium_dir).collect()}
+    ids = {r.request_id for r in read_table(spark, medium_dir, "feature_requests").select("request_id").distinct().collect()}
+    assert parsed.isdisjoint(rejected) and parsed | rejected == ids
+    reasons = {r.reason for r in jobs.rejected_records(spark, medium_dir).collect()}
+    assert reasons <= {"malformed", "missing feature", "not numeric", "not finite"}
