@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from riskspark.operators import metrics
 from riskspark.operators.logistic import SummedLossLogisticRegression
+from riskspark.session import fit_parallelism
 
 # Deepest tree MLlib grows; an unlimited depth in a grid is fitted at this depth.
 MAX_TREE_DEPTH = 30
@@ -81,13 +82,14 @@ def probabilities(model, rows: DataFrame, keep: list[str]) -> DataFrame:
     return scored.select(*keep, vector_to_array("probability")[1].alias("probability"))
 
 
-def grid_search(train: DataFrame, families: list[str] | None = None, parallelism: int = 16) -> DataFrame:
+def grid_search(train: DataFrame, families: list[str] | None = None, parallelism: int | None = None) -> DataFrame:
     """Mean held-out AUC over the folds of every candidate of every family.
 
     ``train`` holds features, label and fold. Returns family, candidate,
     params and mean_auc, one row per candidate.
     """
     families = families or FAMILY_ORDER
+    parallelism = parallelism or fit_parallelism(train.sparkSession)
     folds = sorted(r.fold for r in train.select("fold").distinct().collect())
     fold_sizes = {r.fold: r.n for r in train.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(fold_sizes.values())

@@ -78,3 +78,20 @@ def cut_lineage(df):
     """
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def fit_parallelism(spark: SparkSession, most: int = 16) -> int:
+    """How many model fits to run at once from driver threads.
+
+    Bounded by the session's cores; in local mode, where every fit runs in
+    the driver's heap, also by driver memory (about one fit per gigabyte).
+    """
+    sc = spark.sparkContext
+    cores = max(2, sc.defaultParallelism)
+    limit = min(most, cores * 2)
+    if sc.master.startswith("local"):
+        text = sc.getConf().get("spark.driver.memory", "1g").strip().lower()
+        units = {"k": 1 / 1024 ** 2, "m": 1 / 1024, "g": 1, "t": 1024}
+        gigabytes = float(text[:-1]) * units[text[-1]] if text[-1] in units else float(text) / 1024 ** 3
+        limit = min(limit, max(2, int(gigabytes)))
+    return limit
