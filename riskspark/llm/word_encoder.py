@@ -1,0 +1,65 @@
+"""Fast encoding with a vocabulary file of the ``tokenizers`` library.
+
+Corpora repeat their words, so each word is encoded once per Python worker
+and its ids are reused. A text is cut only at single spaces between two
+non-space characters. Byte-level and word-level BPE vocabularies always start
+a new token there, so the ids equal those of encoding the whole text.
+"""
+
+from __future__ import annotations
+
+import os
+import re
+
+import numpy as np
+from tokenizers import Tokenizer
+
+#: Words remembered per vocabulary and Python worker; the memory is emptied when it is full.
+MAX_WORDS = 600_000
+
+_WORD_BREAK = re.compile(r"(?<=\S) (?=\S)")
+_SPACE_RUN = re.compile(r"\s\s")
+_encoders: dict[str, "WordEncoder"] = {}
+
+
+class WordEncoder:
+    """Token ids of texts as bytes: little-endian unsigned 32-bit integers."""
+
+    def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.encode_special_tokens = True
+        self._words: dict[str, bytes] = {}
+
+    @property
+    def vocabulary_size(self) -> int:
+        return self._tokenizer.get_vocab_size()
+
+    def _ids(self, text: str) -> bytes:
+        return np.asarray(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a whole text; no ids for null or empty text. Special tokens' names are ordinary text."""
+        if not text:
+            return b""
+        first, *rest = _WORD_BREAK.split(text) if _SPACE_RUN.search(text) else text.split(" ")
+        known = self._words
+        found = list(map(known.get, rest))
+        if None in found:
+            for i, ids in enumerate(found):
+                if ids is None:
+                    word = rest[i]
+                    ids = known.get(word)
+                    if ids is None:
+                        if len(known) >= MAX_WORDS:
+                            known.clear()
+                        ids = known[word] = self._ids(" " + word)
+                    found[i] = ids
+        return (self._ids(first) if first else b"") + b"".join(found)
+
+
+def encoder(path: str) -> WordEncoder:
+    """The encoder of a vocabulary file, loaded once per Python worker."""
+    if path not in _encoders:
+        _encoders[path] = WordEncoder(path)
+    return _encoders[path]
