@@ -57,7 +57,7 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             least = np.minimum(least[:width - window], least[window - width:])
         at = (least & np.uint64(0xFFFFFF)).astype(np.int64)
         first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
-        hashes.append(h[at[first]])
+        hashes.append(h[at[first]] * _MIX[0])  # the least hashes start with zeros; spread them over all buckets
         starts.append(first + offset)
         ends.append(np.append(first[1:], len(at)) + LENGTH - 1 + offset)
     if not hashes:
