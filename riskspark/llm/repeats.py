@@ -73,6 +73,13 @@ def _joined(column: pd.Series, dtype: str) -> np.ndarray:
     return np.frombuffer(b"".join(column), dtype=dtype)
 
 
+def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which values stand in an ordered array."""
+    if not len(ordered):
+        return np.zeros(len(values), dtype=bool)
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+
+
 def _anchor_hashes(buckets: int):
     """Each block's distinct anchor hashes by bucket; the lowest bit tells that several of its documents have it."""
     def found(block: pd.DataFrame) -> pd.DataFrame:
@@ -103,7 +110,7 @@ def _segments(buckets: int):
         known, ids = np.unique(_joined(repeated["hashes"], "<u8")), {}
         for doc_id, text in zip(block["order"].tolist(), block["text"]):
             hashes, starts, ends = anchors(text)
-            hit = np.isin(hashes | np.uint64(1), known)
+            hit = _among(hashes | np.uint64(1), known)
             for h, a, b in zip(hashes[hit].tolist(), starts[hit].tolist(), ends[hit].tolist()):
                 key = (h, text[a:b])
                 low, high = ids.get(key, (doc_id, doc_id))
