@@ -30,6 +30,11 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._words: dict[str, bytes] = {}
+        # A word of ASCII letters is one unit of the vocabulary's model, which then can encode it directly.
+        self._model, normalizer = self._tokenizer.model, self._tokenizer.normalizer
+        self._lower = normalizer is not None and normalizer.normalize_str("A") == "a"
+        self._lead = self._tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
+        self._marks = {mark: self._ids("a" + mark)[len(self._ids("a")):] for mark in ",."}
 
     @property
     def vocabulary_size(self) -> int:
@@ -38,6 +43,14 @@ class WordEncoder:
     def _ids(self, text: str) -> bytes:
         return np.asarray(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
+    def _word(self, word: str) -> bytes:
+        """The ids of a word that follows a space."""
+        letters, mark = (word[:-1], self._marks[word[-1]]) if word[-1] in self._marks else (word, b"")
+        if not (letters.isascii() and letters.isalpha()):
+            return self._ids(" " + word)
+        unit = self._lead + (letters.lower() if self._lower else letters)
+        return np.array([t.id for t in self._model.tokenize(unit)], dtype="<u4").tobytes() + mark
+
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text; no ids for null or empty text. Special tokens' names are ordinary text."""
         if not text:
@@ -53,7 +66,7 @@ class WordEncoder:
                     if ids is None:
                         if len(known) >= MAX_WORDS:
                             known.clear()
-                        ids = known[word] = self._ids(" " + word)
+                        ids = known[word] = self._word(word) if word else self._ids(" ")
                     found[i] = ids
         return (self._ids(first) if first else b"") + b"".join(found)
 
