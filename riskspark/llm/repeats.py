@@ -129,7 +129,7 @@ def _segments(buckets: int):
     return found
 
 
-_MARK = np.dtype([("segment", "<u8"), ("start", "<u2"), ("size", "<u2"), ("least", "<i8")])
+_MARK = np.dtype([("anchor", "<u8"), ("segment", "<u8"), ("start", "<u2"), ("size", "<u2"), ("least", "<i8")])
 
 
 def _marks(bucket: pd.DataFrame) -> pd.DataFrame:
@@ -141,8 +141,9 @@ def _marks(bucket: pd.DataFrame) -> pd.DataFrame:
         data, ends = unpack(row.bytes), np.cumsum(np.frombuffer(row.sizes, dtype="<u4")).tolist()
         own = [data[a:b] for a, b in zip([0, *ends[:-1]], ends)]
         ids = np.frombuffer(row.ids, dtype="<i8").reshape(-1, 2)
-        blocks.append((row.block, own, ids[:, 1].tolist()))
-        for anchor, segment, low in zip(np.frombuffer(row.anchors, dtype="<u8").tolist(), own, ids[:, 0].tolist()):
+        keys = np.frombuffer(row.anchors, dtype="<u8").tolist()
+        blocks.append((row.block, keys, own, ids[:, 1].tolist()))
+        for anchor, segment, low in zip(keys, own, ids[:, 0].tolist()):
             least[segment] = min(low, least.get(segment, low))
             variants[anchor].add(segment)
     differing = sorted({s for own in variants.values() if len(own) > 1 for s in own})
@@ -156,8 +157,8 @@ def _marks(bucket: pd.DataFrame) -> pd.DataFrame:
             for text, start in zip(texts[later].tolist(), at[later].tolist()):
                 parts[differing[text]].append((start - int(array.starts[text]), size, first))
     rows = []
-    for block, own, highs in blocks:
-        marks = [(xxhash.xxh64_intdigest(s), start, size, first) for s, high in zip(own, highs)
+    for block, keys, own, highs in blocks:
+        marks = [(anchor, xxhash.xxh64_intdigest(s), start, size, first) for anchor, s, high in zip(keys, own, highs)
                  for start, size, first in ((0, len(s), least[s]), *parts.get(s, ())) if first < high]
         if marks:
             rows.append((block, np.array(marks, dtype=_MARK).tobytes()))
@@ -167,13 +168,16 @@ def _marks(bucket: pd.DataFrame) -> pd.DataFrame:
 def _cut(block: pd.DataFrame, marks: pd.DataFrame) -> pd.DataFrame:
     """What is left of each document, and the removed runs of bytes."""
     known: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
-    for segment, start, size, least in _joined(marks["marks"], _MARK).tolist():
+    marked = _joined(marks["marks"], _MARK)
+    ordered = np.unique(marked["anchor"])
+    for _, segment, start, size, least in marked.tolist():
         known[segment].append((start, size, least))
     rows = []
     for doc_id, order, text in zip(block["doc_id"], block["order"].tolist(), block["text"]):
-        _, starts, ends = anchors(text) if known else ((), np.zeros(0, int), np.zeros(0, int))
+        hashes, starts, ends = anchors(text)
+        hit = _among(hashes, ordered)
         spans: list[list[int]] = []
-        for a, b in sorted((a + start, a + start + size) for a, b in zip(starts.tolist(), ends.tolist())
+        for a, b in sorted((a + start, a + start + size) for a, b in zip(starts[hit].tolist(), ends[hit].tolist())
                            for start, size, least in known.get(xxhash.xxh64_intdigest(text[a:b]), ()) if least < order):
             if spans and a <= spans[-1][1]:
                 spans[-1][1] = max(b, spans[-1][1])

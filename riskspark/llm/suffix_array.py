@@ -9,7 +9,7 @@ import numpy as np
 
 def _rank(keys: np.ndarray) -> np.ndarray:
     """Each key's place among the distinct keys, from 0."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     ordered = keys[order]
     ranks = np.empty(len(keys), dtype=np.int64)
     ranks[order] = np.cumsum(np.append(0, ordered[1:] != ordered[:-1]))
@@ -17,7 +17,7 @@ def _rank(keys: np.ndarray) -> np.ndarray:
 
 
 class SuffixArray:
-    """The suffixes of several texts that are at least ``least`` bytes long, in order, with common-prefix lengths.
+    """The suffixes of several short texts that are at least ``least`` bytes long, in order, with common-prefix lengths.
 
     ``at`` holds their starts in the joined texts (each text is followed by a
     zero byte), ``shared`` the bytes that each has in common with the one before.
@@ -32,20 +32,22 @@ class SuffixArray:
         self.starts = ends - sizes
         self.bytes = joined
         room = ends[self.text_of] - np.arange(n)
-        levels = {8: _rank(np.lib.stride_tricks.sliding_window_view(joined, 8)[:n].copy().view(">u8").ravel())}
+        levels = {8: _rank(np.lib.stride_tricks.sliding_window_view(joined, 8)[:n].copy().view(">u8").ravel().astype(np.uint64))}
         width = 8
-        while 2 * width <= max(8, int(sizes.max())):
+        while 2 * width <= min(32, max(8, int(sizes.max()))):
             last = levels[width]
             levels[2 * width] = _rank((last << 32) | np.append(last[width:], np.zeros(min(width, n), dtype=np.int64))[:n])
             width *= 2
-        at = np.flatnonzero(room >= least)
-        # Two overlapping looks at the widest level order everything up to twice its width.
-        order = levels[width][at] << 32 | levels[width][np.minimum(at + width, n - 1)]
-        self.at = at[np.argsort(order, kind="stable")]
+        at, widest = np.flatnonzero(room >= least), levels[width]
+        looks = range(width, max(width + 1, int(sizes.max())), width)  # further blocks of a suffix that decide its order
+        order = widest[at]
+        for i, block in enumerate(looks):
+            order = (_rank(order) if i else order) << 32 | widest[np.minimum(at + block, n - 1)]
+        self.at = at[np.argsort(order)]
         a, b = self.at[:-1], self.at[1:]
         shared = np.zeros(len(a), dtype=np.int64)
         limit = np.minimum(room[a], room[b])
-        for step in (width, *sorted(levels, reverse=True)):
+        for step in (*(width for _ in looks), *sorted(levels, reverse=True)):
             i, j = np.minimum(a + shared, n - 1), np.minimum(b + shared, n - 1)
             shared += np.where(levels[step][i] == levels[step][j], step, 0)
         for _ in range(7):
