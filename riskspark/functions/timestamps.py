@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted start-time text: date, 'T' or one space, time of day with an
@@ -24,18 +24,11 @@ def parse_start_time(text: Column) -> Column:
     return F.when(bad, F.raise_error(F.concat(F.lit("unparseable start time: "), text))).otherwise(parsed)
 
 
-def utc_wall_clock(spark: SparkSession, ts: Column) -> Column:
-    """A timestamp whose calendar fields, read in the session zone, are its UTC fields."""
-    zone = spark.conf.get("spark.sql.session.timeZone") or "UTC"
-    if zone.upper() in ("UTC", "Z", "GMT", "ETC/UTC", "+00:00"):
-        return ts
-    return F.to_utc_timestamp(ts, zone)
-
-
-def time_parts(spark: SparkSession, ts: Column) -> dict[str, Column]:
-    """Hour of day, day of month and month of an instant, all in UTC."""
-    wall = utc_wall_clock(spark, ts)
-    return {"Hour": F.hour(wall), "Day": F.dayofmonth(wall), "Month": F.month(wall)}
+def time_parts(ts: Column) -> dict[str, Column]:
+    """Hour of day, day of month and month of an instant, all in UTC whatever the session zone is."""
+    seconds = F.unix_seconds(ts)
+    date = F.date_from_unix_date(F.floor(seconds / 86_400).cast("int"))
+    return {"Hour": F.floor(F.pmod(seconds, F.lit(86_400)) / 3_600).cast("int"), "Day": F.dayofmonth(date), "Month": F.month(date)}
 
 
 def whole_days_between(start: Column, end: Column) -> Column:

@@ -20,7 +20,7 @@ from riskspark.functions.scoring import credit_score as score_of
 from riskspark.operators import binning, drift, features, metrics, models, rfm, runs, segments, splits, vocabulary
 from riskspark.plans import leaderboard, scorecard as scorecards, scoring, training_data
 from riskspark.streaming import rfm_stream as rfm_streaming, score_stream as score_streaming
-from riskspark.session import cut_lineage, new_folder, work_dir
+from riskspark.session import cut_lineage, new_folder, shared_dir
 from riskspark.sources import run_store, transactions as tx_source
 from riskspark.sources.tables import read_table, table_path
 
@@ -55,7 +55,7 @@ def time_parts(spark: SparkSession, folder: str) -> DataFrame:
     """Hour, day of month and month of every transaction's start time, in UTC."""
     raw = _transactions(spark, folder)
     parsed = raw.select("TransactionId", parse_start_time(F.col("TransactionStartTime")).alias("start_time"))
-    parts = utc_time_parts(spark, F.col("start_time"))
+    parts = utc_time_parts(F.col("start_time"))
     return parsed.select("TransactionId", *[c.alias(n) for n, c in parts.items()])
 
 
@@ -301,9 +301,9 @@ def grid_search(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_store(spark: SparkSession, folder: str) -> str:
-    """The model store of one input folder, under the session's work folder."""
+    """The model store of one input folder, where later sessions find it again."""
     digest = hashlib.md5(table_path(folder, "transactions").encode()).hexdigest()[:16]
-    return f"{work_dir(spark)}/model-store/{digest}"
+    return f"{shared_dir(spark)}/model-store/{digest}"
 
 
 def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:

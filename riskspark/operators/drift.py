@@ -16,8 +16,6 @@ from riskspark.operators.binning import _bin_of, quantile_edges
 
 # Customary PSI reading: below 0.1 stable, 0.1-0.25 moderate shift, above 0.25 significant shift.
 PSI_MODERATE, PSI_SIGNIFICANT = 0.1, 0.25
-# Floor on a bin share so an empty bin keeps the index finite.
-MIN_SHARE = 1e-4
 
 
 def feature_drift(records: DataFrame, features: list[str], time_col: str = "received_at", buckets: int = 10,
@@ -32,15 +30,15 @@ def feature_drift(records: DataFrame, features: list[str], time_col: str = "rece
     long = dated.select("period", "is_baseline", F.explode(items).alias("b")).select(
         "period", "is_baseline", "b.feature", "b.bin")
     counts = long.groupBy("feature", "period", "bin").agg(F.count(F.lit(1)).alias("n"))
-    per_period = Window.partitionBy("feature", "period")
-    shares = counts.withColumn("share", F.col("n") / F.sum("n").over(per_period))
     base = long.where("is_baseline").groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("n_base"))
-    base = base.withColumn("expected", F.col("n_base") / F.sum("n_base").over(Window.partitionBy("feature")))
-    periods = counts.select("feature", "period").distinct()
-    grid = periods.join(base.select("feature", "bin", "expected"), "feature")
-    joined = grid.join(shares.select("feature", "period", "bin", "share", "n"), ["feature", "period", "bin"], "left")
-    e = F.greatest(F.col("expected"), F.lit(MIN_SHARE))
-    a = F.greatest(F.coalesce(F.col("share"), F.lit(0.0)), F.lit(MIN_SHARE))
+    totals = counts.groupBy("feature", "period").agg(F.sum("n").alias("n_period"))
+    grid = totals.join(counts.select("feature", "bin").distinct(), "feature")
+    joined = grid.join(counts, ["feature", "period", "bin"], "left").join(base, ["feature", "bin"], "left")
+    n_baseline = F.sum("n_base").over(Window.partitionBy("feature", "period"))
+    # An empty bin counts half a request, so that the index stays finite.
+    joined = joined.withColumn("expected", F.coalesce("n_base", F.lit(0.5)) / n_baseline).withColumn(
+        "actual", F.coalesce("n", F.lit(0.5)) / F.col("n_period"))
+    e, a = F.col("expected"), F.col("actual")
     psi = joined.groupBy("feature", "period").agg(
         F.sum((a - e) * F.log(a / e)).alias("psi"), F.sum(F.coalesce(F.col("n"), F.lit(0))).alias("n_requests"))
     level = (F.when(F.col("psi") >= PSI_SIGNIFICANT, F.lit("significant"))

@@ -24,7 +24,7 @@ UNKNOWN = "Unknown"
 def _typed_rows(raw: DataFrame) -> DataFrame:
     spark = raw.sparkSession
     start = parse_start_time(F.col("TransactionStartTime"))
-    parts = time_parts(spark, F.col("start_time"))
+    parts = time_parts(F.col("start_time"))
     return (
         raw.where(F.col("CustomerId").isNotNull())
         .select("CustomerId", F.nanvl(F.col("Amount"), F.lit(None).cast("double")).alias("Amount"),

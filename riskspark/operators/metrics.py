@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-AUC_BUCKETS = 1 << 20
+# Score buckets per unit of log-odds: they stay fine where scores crowd near 0 or 1.
+AUC_BUCKETS = 4_096
 
 
 def confusion_counts(scored: DataFrame, key: str = "run_id") -> DataFrame:
@@ -55,9 +56,9 @@ def _score_groups(scored: DataFrame, key: str) -> DataFrame:
 
 
 def _bucketed(groups: DataFrame, key: str, buckets: int) -> DataFrame:
-    clamped = F.least(F.greatest(F.col("probability"), F.lit(0.0)), F.lit(1.0))
-    bucket = F.least(F.floor(clamped * buckets), F.lit(buckets - 1)).cast("int")
-    return groups.withColumn("bucket", bucket)
+    p = F.col("probability")
+    return groups.withColumn("bucket", F.when(p <= 0, F.lit(-(1 << 40))).when(p >= 1, F.lit(1 << 40)).otherwise(
+        F.floor(F.ln(p / (1 - p)) * buckets)).cast("bigint"))
 
 
 def _negatives_before_bucket(rows: DataFrame, key: str) -> DataFrame:
@@ -66,11 +67,11 @@ def _negatives_before_bucket(rows: DataFrame, key: str) -> DataFrame:
     return per_bucket.withColumn("neg_before", F.coalesce(F.sum("bucket_neg").over(running), F.lit(0)))
 
 
-def _auc_frame(pairs: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+def _auc_frame(summed: DataFrame, key: str) -> DataFrame:
     n_pos, n_neg = F.col("n_pos"), F.col("n_neg")
     auc = F.when((n_pos == 0) | (n_neg == 0), F.lit(None).cast("double")).otherwise(
         F.col("wins") / (n_pos.cast("double") * n_neg))
-    return totals.join(pairs, key, "left").select(key, "n_pos", "n_neg", auc.alias("roc_auc"))
+    return summed.select(key, "n_pos", "n_neg", auc.alias("roc_auc"))
 
 
 def roc_auc(scored: DataFrame, key: str = "run_id", buckets: int = AUC_BUCKETS) -> DataFrame:
@@ -82,21 +83,21 @@ def roc_auc(scored: DataFrame, key: str = "run_id", buckets: int = AUC_BUCKETS)
     wins = ranked.join(before, [key, "bucket"]).select(
         key, "pos", "neg", (F.col("pos") * (F.col("neg_before") + F.col("neg_below") + F.col("neg") / 2.0)).alias("w"))
     summed = wins.groupBy(key).agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"), F.sum("w").alias("wins"))
-    return _auc_frame(summed.select(key, "wins"), summed.select(key, "n_pos", "n_neg"), key)
+    return _auc_frame(summed, key)
 
 
 def roc_auc_approx(scored: DataFrame, key: str = "run_id", buckets: int = AUC_BUCKETS) -> DataFrame:
     """ROC AUC per run from per-bucket counts only: pairs within a bucket count half.
 
-    One aggregation and a running total over at most ``buckets`` rows per
-    run; the error is bounded by the share of pairs whose distinct scores
-    share a bucket of width 1 / ``buckets``.
+    Scores are counted by bucket straight away. The error is bounded by half
+    the share of pairs whose different scores meet in one bucket.
     """
-    groups = _score_groups(scored, key)
-    rows = _bucketed(groups, key, buckets).groupBy(key, "bucket").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    p = F.col("probability")
+    valid = _bucketed(scored.where(p.isNotNull() & ~F.isnan(p)), key, buckets)
+    rows = valid.groupBy(key, "bucket").agg(F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
     running = Window.partitionBy(key).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     ranked = rows.withColumn("neg_before", F.coalesce(F.sum("neg").over(running), F.lit(0)))
     summed = ranked.groupBy(key).agg(
         F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
         F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") / 2.0)).alias("wins"))
-    return _auc_frame(summed.select(key, "wins"), summed.select(key, "n_pos", "n_neg"), key)
+    return _auc_frame(summed, key)

@@ -2,8 +2,8 @@
 
 Every fit is an MLlib job over a persisted training table. The grid search
 fits each (candidate, fold) pair on the other folds from a pool of driver
-threads, so small fits share the cluster, and scores every held-out fold in
-one job with the exact AUC of ``metrics.roc_auc``.
+threads, so small fits share the cluster. Each model scores its held-out fold
+once; all scores are then ranked in one pass by ``metrics.roc_auc``.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from riskspark.operators import metrics
 from riskspark.operators.logistic import SummedLossLogisticRegression
-from riskspark.session import fit_parallelism
+from riskspark.session import FITS_AT_ONCE, new_folder
 
 # Deepest tree MLlib grows; an unlimited depth in a grid is fitted at this depth.
 MAX_TREE_DEPTH = 30
@@ -82,14 +82,14 @@ def probabilities(model, rows: DataFrame, keep: list[str]) -> DataFrame:
     return scored.select(*keep, vector_to_array("probability")[1].alias("probability"))
 
 
-def grid_search(train: DataFrame, families: list[str] | None = None, parallelism: int | None = None) -> DataFrame:
+def grid_search(train: DataFrame, families: list[str] | None = None, parallelism: int = FITS_AT_ONCE) -> DataFrame:
     """Mean held-out AUC over the folds of every candidate of every family.
 
     ``train`` holds features, label and fold. Returns family, candidate,
     params and mean_auc, one row per candidate.
     """
     families = families or FAMILY_ORDER
-    parallelism = parallelism or fit_parallelism(train.sparkSession)
+    scores = new_folder(train.sparkSession, "grid-scores")
     folds = sorted(r.fold for r in train.select("fold").distinct().collect())
     fold_sizes = {r.fold: r.n for r in train.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(fold_sizes.values())
@@ -100,17 +100,14 @@ def grid_search(train: DataFrame, families: list[str] | None = None, parallelism
             cand, i, f = job
             model = fit(cand, persisted[i], total - fold_sizes[f])
             held_out = train.where(F.col("fold") == f)
-            return probabilities(model, held_out, ["label"]).select(
-                F.lit(cand.family).alias("family"), F.lit(cand.number).alias("candidate"),
-                F.lit(f).alias("fold"), "label", "probability")
+            fit_name = F.lit(f"{cand.family}|{cand.number}|{f}").alias("_fit")
+            probabilities(model, held_out, ["label"]).select(fit_name, "label", "probability").write.parquet(
+                f"{scores}/{cand.family}-{cand.number}-{f}")
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            scored = list(pool.map(run, jobs))
-        union = scored[0]
-        for frame in scored[1:]:
-            union = union.unionByName(frame)
-        union = union.withColumn("_fit", F.concat_ws("|", "family", "candidate", "fold"))
-        per_fold = metrics.roc_auc(union, key="_fit").select(
+            list(pool.map(run, jobs))
+        written = train.sparkSession.read.parquet(*[f"{scores}/{c.family}-{c.number}-{f}" for c, _, f in jobs])
+        per_fold = metrics.roc_auc(written, key="_fit").select(
             F.split("_fit", r"\|")[0].alias("family"), F.split("_fit", r"\|")[1].cast("int").alias("candidate"),
             "roc_auc")
         means = {(r.family, r.candidate): r.mean_auc for r in per_fold.groupBy("family", "candidate").agg(

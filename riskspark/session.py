@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+#: Model fits that run at once, unless a job is told otherwise.
+FITS_AT_ONCE = 6
+
 
 def build_session(master: str = "local[*]", app_name: str = "riskspark", shuffle_partitions: int | None = None,
                   driver_memory: str = "16g", extra: dict[str, str] | None = None) -> SparkSession:
@@ -36,19 +38,18 @@ def build_session(master: str = "local[*]", app_name: str = "riskspark", shuffle
     return spark
 
 
-def work_dir(spark: SparkSession) -> str:
-    """The shared folder for written tables, models and stream checkpoints.
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that driver and executors share, the same for every session with these settings.
 
-    This is the cluster's checkpoint folder (``spark.checkpoint.dir``). Only
-    when none is configured, as on a laptop or in tests, a fresh local folder
-    is created and registered as the checkpoint folder.
+    This is ``spark.checkpoint.dir``, or the warehouse folder where that is not set.
     """
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    folder = configured or tempfile.mkdtemp(prefix="riskspark-")
-    spark.sparkContext.setCheckpointDir(folder)
+    return (spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+
+
+def work_dir(spark: SparkSession) -> str:
+    """This session's own part of the shared folder, for written tables and stream checkpoints."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/work")
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
@@ -65,10 +66,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def session_time_zone(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.session.timeZone") or "UTC"
-
-
 def cut_lineage(df):
     """A reliable checkpoint of ``df`` in the work folder: later plans start from the written rows.
 
@@ -78,20 +75,3 @@ def cut_lineage(df):
     """
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def fit_parallelism(spark: SparkSession, most: int = 16) -> int:
-    """How many model fits to run at once from driver threads.
-
-    Bounded by the session's cores; in local mode, where every fit runs in
-    the driver's heap, also by driver memory (about one fit per gigabyte).
-    """
-    sc = spark.sparkContext
-    cores = max(2, sc.defaultParallelism)
-    limit = min(most, cores * 2)
-    if sc.master.startswith("local"):
-        text = sc.getConf().get("spark.driver.memory", "1g").strip().lower()
-        units = {"k": 1 / 1024 ** 2, "m": 1 / 1024, "g": 1, "t": 1024}
-        gigabytes = float(text[:-1]) * units[text[-1]] if text[-1] in units else float(text) / 1024 ** 3
-        limit = min(limit, max(2, int(gigabytes)))
-    return limit

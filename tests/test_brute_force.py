@@ -91,7 +91,7 @@ def test_offset_time_parts(spark):
     from pyspark.sql import functions as F
     from riskspark.functions.timestamps import parse_start_time, time_parts
     df = spark.createDataFrame([("2025-03-01T01:30:00+03:00",)], "t string")
-    parts = time_parts(spark, parse_start_time(F.col("t")))
+    parts = time_parts(parse_start_time(F.col("t")))
     row = df.select(*[c.alias(n) for n, c in parts.items()]).first()
     assert (row.Hour, row.Day, row.Month) == (22, 28, 2)
 

@@ -65,3 +65,14 @@ def test_vocabulary_saves_and_loads(spark, tmp_path):
                                   "reference_date", "recency_days"])
 def test_matches_sql(spark, medium_dir, name):
     assert_same(getattr(jobs, name)(spark, medium_dir), medium_dir, statement(name))
+
+
+def test_time_parts_ignore_the_session_zone(spark):
+    from riskspark.functions.timestamps import parse_start_time, time_parts
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2025-03-09T02:30:00Z",), ("1969-12-31T23:59:59Z",)], "t string")
+        rows = df.select(*[c.alias(n) for n, c in time_parts(parse_start_time(df.t)).items()]).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [tuple(r) for r in rows] == [(2, 9, 3), (23, 31, 12)]

@@ -97,3 +97,29 @@ def test_every_request_is_parsed_or_rejected(spark, medium_dir):
     assert parsed.isdisjoint(rejected) and parsed | rejected == ids
     reasons = {r.reason for r in jobs.rejected_records(spark, medium_dir).collect()}
     assert reasons <= {"malformed", "missing feature", "not numeric", "not finite"}
+
+
+def test_auc_of_scores_crowded_near_zero(spark):
+    from riskspark.operators import metrics
+    rows = [("r", label, p) for i in range(1, 200) for label, p in ((0, i * 1e-12), (1, i * 1e-9))]
+    scored = spark.createDataFrame(rows, "run_id string, label int, probability double")
+    want = sum((p > q) + (p == q) / 2 for _, a, p in rows if a for _, b, q in rows if not b) / 199 ** 2
+    assert abs(metrics.roc_auc(scored).first().roc_auc - want) < 1e-12
+    assert abs(metrics.roc_auc_approx(scored).first().roc_auc - want) < 0.01
+
+
+def test_feature_names_may_hold_any_character(spark):
+    import json
+    from riskspark.functions.records import validate
+    names = ["men's", 'a"b', "a.b", "[0]", "$", "back\\slash"]
+    df = spark.createDataFrame([(json.dumps({"features": {n: i for i, n in enumerate(names)}}),)], "body string")
+    row = validate(df, "body", names, [], {n: f"c{i}" for i, n in enumerate(names)}).first()
+    assert row.error is None and [row[f"c{i}"] for i in range(len(names))] == [0, 1, 2, 3, 4, 5]
+
+
+def test_drift_counts_requests_outside_the_baseline_range(spark):
+    import datetime as dt
+    from riskspark.operators.drift import feature_drift
+    rows = [(dt.datetime(2025, m, 1), float(i % 50) + 1000 * (m - 1) * (i % 2)) for m in (1, 2) for i in range(400)]
+    found = {r.period: r for r in feature_drift(spark.createDataFrame(rows, "received_at timestamp, x double"), ["x"]).collect()}
+    assert found["2025-01"].n_requests == found["2025-02"].n_requests == 400 and found["2025-02"].drift == "significant"
