@@ -20,7 +20,7 @@ WINDOW_WORDS = 10
 #: A proximity match has all words of a passage within this many more words, in any order.
 SLACK_WORDS = 5
 #: Bytes of benchmark text that are searched at a time, and of document text that are indexed at a time.
-SLICE_BYTES, INDEX_BYTES = 8_000_000, 16_000_000
+SLICE_BYTES, INDEX_BYTES = 8_000_000, 8_000_000
 
 # Every ASCII byte that is no digit or letter separates words; A-Z count as lower case.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))

@@ -20,6 +20,7 @@ A passage that millions of documents share is sent at most once by each block.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,8 @@ from riskspark.llm.suffix_array import SuffixArray
 LENGTH, ANCHOR = 50, 16
 #: Bytes of text in a block.
 BLOCK_BYTES = 8_000_000
+#: Bytes of segments that one suffix array covers, about.
+ARRAY_BYTES = 1_000_000
 #: Bytes of one document that are scanned at a time.
 SCAN_BYTES = 1 << 22
 
@@ -132,6 +135,21 @@ def _segments(buckets: int):
 _MARK = np.dtype([("anchor", "<u8"), ("segment", "<u8"), ("start", "<u2"), ("size", "<u2"), ("least", "<i8")])
 
 
+def _batches(variants: dict[int, set[bytes]]) -> Iterator[list[bytes]]:
+    """The segments of anchors that have several, anchor by anchor, in batches that keep suffix arrays small."""
+    batch: set[bytes] = set()
+    size = 0
+    for own in variants.values():
+        if len(own) > 1:
+            batch |= own
+            size += sum(map(len, own))
+            if size >= ARRAY_BYTES:
+                yield sorted(batch)
+                batch, size = set(), 0
+    if batch:
+        yield sorted(batch)
+
+
 def _marks(bucket: pd.DataFrame) -> pd.DataFrame:
     """For each block, the parts of its segments that start in a document with a smaller id than one of the block's own."""
     unpack, blocks = zstandard.ZstdDecompressor().decompress, []
@@ -146,9 +164,8 @@ def _marks(bucket: pd.DataFrame) -> pd.DataFrame:
         for anchor, segment, low in zip(keys, own, ids[:, 0].tolist()):
             least[segment] = min(low, least.get(segment, low))
             variants[anchor].add(segment)
-    differing = sorted({s for own in variants.values() if len(own) > 1 for s in own})
     parts: dict[bytes, list[tuple[int, int, int]]] = defaultdict(list)
-    if differing:
+    for differing in _batches(variants):
         array, low = SuffixArray(differing, LENGTH), np.array([least[s] for s in differing])
         for size, at in array.maximal_repeats(LENGTH):
             texts = array.text_of[at]

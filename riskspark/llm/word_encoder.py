@@ -15,7 +15,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words remembered per vocabulary and Python worker; the memory is emptied when it is full.
-MAX_WORDS = 600_000
+MAX_WORDS = 400_000
 
 _WORD_BREAK = re.compile(r"(?<=\S) (?=\S)")
 _SPACE_RUN = re.compile(r"\s\s")
