@@ -114,7 +114,7 @@ def customer_rfm_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def rfm_scaled(spark: SparkSession, folder: str) -> DataFrame:
     """Monetary, frequency and recency scaled to [0, 1] over all customers."""
-    return segments.rfm_scaled(rfm.rfm_table(_transactions(spark, folder)))
+    return segments.rfm_scaled(cut_lineage(rfm.rfm_table(_transactions(spark, folder))))
 
 
 def _fixed_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,15 +149,16 @@ def high_risk_flag(spark: SparkSession, folder: str) -> DataFrame:
 
 def kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer: k-means segment (best of 10 starts) and its centre."""
-    scaled = cut_lineage(segments.scale_rfm(rfm.rfm_table(_transactions(spark, folder))))
-    return segments.kmeans_segments(scaled).select(
+    customers = cut_lineage(rfm.rfm_table(_transactions(spark, folder)))
+    return segments.kmeans_segments(segments.scale_rfm(customers)).select(
         "CustomerId", "Cluster", "centre_monetary", "centre_frequency", "centre_recency")
 
 
-def proxy_target(spark: SparkSession, folder: str) -> DataFrame:
+def proxy_target(spark: SparkSession, folder: str, ref: rfm.ReferenceDate = None, clusters: int = 3,
+                 seed: int = 42) -> DataFrame:
     """Per customer: RFM values, k-means segment and the proxy high-risk label."""
-    scaled = cut_lineage(segments.scale_rfm(rfm.rfm_table(_transactions(spark, folder))))
-    members = segments.kmeans_segments(scaled)
+    customers = cut_lineage(rfm.rfm_table(_transactions(spark, folder), ref))
+    members = segments.kmeans_segments(segments.scale_rfm(customers), k=clusters, seed=seed)
     return segments.flag_riskiest(members).select(
         "CustomerId", "Monetary", "Frequency", "Recency", "Cluster", "is_high_risk")
 
@@ -174,9 +175,10 @@ def model_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return training_data.model_matrix(labelled)
 
 
-def training_table(spark: SparkSession, folder: str) -> DataFrame:
+def training_table(spark: SparkSession, folder: str, ref: rfm.ReferenceDate = None, clusters: int = 3,
+                   seed: int = 42) -> DataFrame:
     """The modelling table: feature arrays with the k-means proxy label."""
-    labelled = training_data.labelled_with_kmeans(_transactions(spark, folder))
+    labelled = training_data.labelled_with_kmeans(_transactions(spark, folder), ref, clusters, seed)
     model = _saved_vocabulary(spark, labelled.select(*features.MODE_COLUMNS))
     return training_data.training_table(labelled, model, keep_key=True)
 
@@ -344,11 +346,9 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     saved_path = run_store.read_run_table(spark, store).where(F.col("model_path") == path).first().model_path
     loaded = PipelineModel.load(saved_path)
     customers = features.customer_features(_transactions(spark, folder))
-    before = scoring.score_feature_table(model, customers).select(
-        "CustomerId", F.col("risk_probability").alias("probability_saved"))
-    after = scoring.score_feature_table(loaded, customers).select(
-        "CustomerId", F.col("risk_probability").alias("probability_loaded"))
-    return before.join(after, "CustomerId")
+    probability = scoring.probability_column()
+    saved = model.transform(customers).select(*customers.columns, probability.alias("probability_saved"))
+    return loaded.transform(saved).select("CustomerId", "probability_saved", probability.alias("probability_loaded"))
 
 
 def score_customers(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Every fit is an MLlib job over a persisted training table. The grid search
 fits each (candidate, fold) pair on the other folds from a pool of driver
-threads, so small fits share the cluster. Each model scores its held-out fold
+threads, so small fits share the cluster. Boosted candidates that differ only
+in their number of rounds share one fit. Each model scores its held-out fold
 once; all scores are then ranked in one pass by ``metrics.roc_auc``.
 """
 
@@ -12,9 +13,10 @@ import itertools
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark import SparkContext, StorageLevel
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,10 @@ from riskspark.session import FITS_AT_ONCE, new_folder
 # Deepest tree MLlib grows; an unlimited depth in a grid is fitted at this depth.
 MAX_TREE_DEPTH = 30
 
+# Most labelled rows, about, that a tree model is fitted on: trees of unlimited
+# depth grow with their rows, and a model travels to every scoring task.
+TREE_FIT_ROWS = 1_000_000
+
 # Grid of each family: parameter name -> values, in the order they are listed.
 GRIDS = {
     "LogisticRegression": {"C": [0.01, 0.1, 1, 10]},
@@ -71,11 +77,34 @@ def estimator(candidate: Candidate, n_rows: int, seed: int = SEED):
                          seed=seed, featuresCol="features", labelCol="label")
 
 
-def fit(candidate: Candidate, train: DataFrame, n_rows: int | None = None):
+def fit(candidate: Candidate, train: DataFrame, n_rows: int | None = None, tree_rows: int = TREE_FIT_ROWS):
+    """Fit a candidate; tree models see a random sample of about ``tree_rows`` rows where there are more."""
     n_rows = n_rows if n_rows is not None else train.count()
+    if candidate.family != "LogisticRegression":
+        train = train.sample(min(1.0, tree_rows / max(n_rows, 1)), seed=SEED)
     return estimator(candidate, n_rows).fit(train)
 
 
+def first_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
+    """The model that boosting gives after its first ``rounds`` rounds; later rounds don't change earlier ones."""
+    jvm = SparkContext._active_spark_context._jvm
+    trees = JavaWrapper._new_java_array(list(model._java_obj.trees())[:rounds],
+                                        jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel)
+    weights = JavaWrapper._new_java_array([float(w) for w in model.treeWeights[:rounds]], jvm.double)
+    return GBTClassificationModel(jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+        f"{model.uid}_{rounds}", trees, weights))
+
+
+def _fitted_together(family: str) -> list[list[Candidate]]:
+    """The candidates of a family by the fit that serves them, the one to fit first."""
+    if family != "XGBoost":
+        return [[c] for c in candidates(family)]
+    groups: dict[tuple, list[Candidate]] = {}
+    for c in sorted(candidates(family), key=lambda c: -c.params["n_estimators"]):
+        groups.setdefault((c.params["max_depth"], c.params["learning_rate"]), []).append(c)
+    return list(groups.values())
+
+
 def probabilities(model, rows: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns with probability, the model's probability of label 1."""
     scored = model.transform(rows)
@@ -94,19 +123,21 @@ def grid_search(train: DataFrame, families: list[str] | None = None, parallelism
     fold_sizes = {r.fold: r.n for r in train.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(fold_sizes.values())
     persisted = [train.where(F.col("fold") != f).persist(StorageLevel.MEMORY_AND_DISK) for f in folds]
-    jobs = [(c, i, f) for fam in families for c in candidates(fam) for i, f in enumerate(folds)]
+    jobs = [(group, i, f) for fam in families for group in _fitted_together(fam) for i, f in enumerate(folds)]
     try:
         def run(job):
-            cand, i, f = job
-            model = fit(cand, persisted[i], total - fold_sizes[f])
+            group, i, f = job
+            model = fit(group[0], persisted[i], total - fold_sizes[f])
             held_out = train.where(F.col("fold") == f)
-            fit_name = F.lit(f"{cand.family}|{cand.number}|{f}").alias("_fit")
-            probabilities(model, held_out, ["label"]).select(fit_name, "label", "probability").write.parquet(
-                f"{scores}/{cand.family}-{cand.number}-{f}")
+            for cand in group:
+                part = model if cand is group[0] else first_rounds(model, cand.params["n_estimators"])
+                fit_name = F.lit(f"{cand.family}|{cand.number}|{f}").alias("_fit")
+                probabilities(part, held_out, ["label"]).select(fit_name, "label", "probability").write.parquet(
+                    f"{scores}/{cand.family}-{cand.number}-{f}")
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             list(pool.map(run, jobs))
-        written = train.sparkSession.read.parquet(*[f"{scores}/{c.family}-{c.number}-{f}" for c, _, f in jobs])
+        written = train.sparkSession.read.parquet(*[f"{scores}/{c.family}-{c.number}-{f}" for group, _, f in jobs for c in group])
         per_fold = metrics.roc_auc(written, key="_fit").select(
             F.split("_fit", r"\|")[0].alias("family"), F.split("_fit", r"\|")[1].cast("int").alias("candidate"),
             "roc_auc")

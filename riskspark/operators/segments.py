@@ -96,9 +96,10 @@ def fit_kmeans_centres(scaled: DataFrame, k: int = 3, starts: int = 10, seed: in
     points = cut_lineage(scaled.select(*SCALED, array_to_vector(F.array(*SCALED)).alias("features"))).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
-        few = _few_distinct_points(points, k)
-        if few is not None:
-            return few
+        # MLlib fails on fewer distinct points than clusters; then the points themselves are the best centres.
+        distinct = points.select(*SCALED).distinct().limit(k + 1).collect()
+        if len(distinct) <= k:
+            return sorted(tuple(r) for r in distinct)
 
         def fit(i: int):
             model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=tol, initMode="k-means||").fit(points)
@@ -112,21 +113,6 @@ def fit_kmeans_centres(scaled: DataFrame, k: int = 3, starts: int = 10, seed: in
     return sorted(set(centres))
 
 
-def _few_distinct_points(points: DataFrame, k: int) -> list[tuple[float, float, float]] | None:
-    """The distinct points themselves when there are at most k of them, else None.
-
-    A sketch of the distinct count (one pass, no row shuffle) decides whether
-    the exact count is worth taking; it is taken only when it is small.
-    """
-    estimate = points.agg(F.approx_count_distinct(F.xxhash64(*SCALED)).alias("n")).first()["n"]
-    if estimate >= 4 * k:
-        return None
-    rows = points.select(*SCALED).distinct().limit(k + 1).collect()
-    if len(rows) > k:
-        return None
-    return sorted(tuple(float(v) for v in r) for r in rows)
-
-
 def kmeans_segments(scaled: DataFrame, k: int = 3, starts: int = 10, seed: int = 42, **fit_args) -> DataFrame:
     """Adds Cluster and the coordinates of its centre, from the best of several k-means starts."""
     centres = fit_kmeans_centres(scaled, k=k, starts=starts, seed=seed, **fit_args)

@@ -74,3 +74,25 @@ def test_fold_without_class_fails(spark):
     df = spark.createDataFrame([(f"c{i}", 1 if i < 2 else 0) for i in range(20)], "CustomerId string, label int")
     with pytest.raises(ValueError, match="fold"):
         splits.stratified_folds(splits.stratified_split(df))
+
+
+def test_first_rounds_equal_a_shorter_boosted_fit(spark):
+    rows = [(i, [float(i % 17), float(i * i % 23)], int((i % 17) * (i * i % 23) > 60)) for i in range(300)]
+    table = spark.createDataFrame(rows, "id int, x array<double>, label int").select(
+        "id", array_to_vector("x").alias("features"), "label").persist()
+    long, short = (models.fit(models.Candidate("XGBoost", 0, {"learning_rate": 0.1, "max_depth": 3, "n_estimators": n}), table)
+                   for n in (6, 3))
+    expected = {r.id: r.probability for r in models.probabilities(short, table, ["id"]).collect()}
+    got = {r.id: r.probability for r in models.probabilities(models.first_rounds(long, 3), table, ["id"]).collect()}
+    whole = {r.id: r.probability for r in models.probabilities(long, table, ["id"]).collect()}
+    assert got == expected and got != whole
+
+
+def test_tree_fits_see_a_bounded_number_of_rows(spark):
+    rows = [(i, [float(i % 17)], i % 2) for i in range(2000)]
+    table = spark.createDataFrame(rows, "id int, x array<double>, label int").select(
+        "id", array_to_vector("x").alias("features"), "label")
+    candidate = models.Candidate("RandomForest", 0, {"n_estimators": 2, "max_depth": 2})
+    fitted = models.fit(candidate, table, tree_rows=200)
+    assert fitted.summary.predictions.count() < 400
+    assert models.fit(candidate, table).summary.predictions.count() == 2000

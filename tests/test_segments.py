@@ -73,3 +73,11 @@ def test_model_matrix_layout(spark, small_dir):
                                   "riskiest_cluster", "high_risk_flag", "features_join_target"])
 def test_matches_sql(spark, medium_dir, name):
     assert_same(getattr(jobs, name)(spark, medium_dir), medium_dir, statement(name))
+
+
+def test_proxy_target_job_takes_reference_date_and_clusters(spark, tmp_path):
+    transactions(spark, THREE_CUSTOMERS).write.parquet(str(tmp_path / "transactions.parquet"))
+    rows = jobs.proxy_target(spark, str(tmp_path), ref="2025-01-10 00:00:00", clusters=2).collect()
+    assert {r.is_high_risk for r in rows} == {0, 1} and {r.Cluster for r in rows} == {0, 1}
+    later = jobs.proxy_target(spark, str(tmp_path), ref="2025-01-20 00:00:00", clusters=2).collect()
+    assert {r.CustomerId: r.Recency + 10 for r in rows} == {r.CustomerId: r.Recency for r in later}
