@@ -8,6 +8,7 @@ output put them under the session's work folder (see ``session.work_dir``).
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.ml import PipelineModel
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 from riskspark.functions.timestamps import parse_start_time, time_parts as utc_time_parts
 from riskspark.functions.scoring import credit_score as score_of
-from riskspark.operators import binning, drift, features, metrics, models, rfm, runs, segments, splits, vocabulary
-from riskspark.plans import leaderboard, scorecard as scorecards, scoring, training_data
+from riskspark.operators import binning, drift, explanations, features, metrics, migration, models, rfm, runs, segments, splits, vocabulary
+from riskspark.plans import backtest, leaderboard, scorecard as scorecards, scoring, training_data
 from riskspark.streaming import rfm_stream as rfm_streaming, score_stream as score_streaming
 from riskspark.session import cut_lineage, new_folder, shared_dir
 from riskspark.sources import run_store, transactions as tx_source
@@ -154,6 +155,11 @@ def kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
         "CustomerId", "Cluster", "centre_monetary", "centre_frequency", "centre_recency")
 
 
+def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month: customers by their segment of the month before and of this month."""
+    return migration.segment_migration(cut_lineage(migration.monthly_rfm(_transactions(spark, folder))))
+
+
 def proxy_target(spark: SparkSession, folder: str, ref: rfm.ReferenceDate = None, clusters: int = 3,
                  seed: int = 42) -> DataFrame:
     """Per customer: RFM values, k-means segment and the proxy high-risk label."""
@@ -163,6 +169,18 @@ def proxy_target(spark: SparkSession, folder: str, ref: rfm.ReferenceDate = None
         "CustomerId", "Monetary", "Frequency", "Recency", "Cluster", "is_high_risk")
 
 
+def proxy_recalibration(spark: SparkSession, folder: str, ref: rfm.ReferenceDate = None, seed: int = 42) -> DataFrame:
+    """Per cluster count from 2 to 6: how well the proxy label agrees with observed loan defaults."""
+    customers = cut_lineage(rfm.rfm_table(_transactions(spark, folder), ref))
+    return backtest.compare_cluster_counts(customers, read_table(spark, folder, "loan_outcomes"), seed=seed)
+
+
+def proxy_backtest(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
+    """Per month from ``as_of`` on (default: the middle month with outcomes): earlier labels and scores against its defaults."""
+    outcomes = read_table(spark, folder, "loan_outcomes")
+    return backtest.backtest(_transactions(spark, folder), outcomes, as_of or backtest.middle_period(outcomes))
+
+
 def features_join_target(spark: SparkSession, folder: str) -> DataFrame:
     """Customer features beside the fixed-centre high-risk label."""
     labelled = training_data.labelled_with_default_centres(_transactions(spark, folder))
@@ -281,6 +299,12 @@ def fit_logistic(spark: SparkSession, folder: str) -> DataFrame:
     return _fit_all(spark, folder, models.Candidate("LogisticRegression", 2, {"C": 1}))
 
 
+def score_explanations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: what each feature adds to the logistic risk score of the average customer."""
+    vectors = cut_lineage(_matrix_vectors(spark, folder))
+    return explanations.explain_scores(vectors, models.fit(models.Candidate("LogisticRegression", 2, {"C": 1}), vectors))
+
+
 def fit_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer: probability from a 100-tree forest of unlimited depth."""
     return _fit_all(spark, folder, models.Candidate("RandomForest", 5, {"max_depth": None, "n_estimators": 100}))
@@ -314,6 +338,15 @@ def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     return result.leaderboard
 
 
+def train_from_csv(spark: SparkSession, files: str, store: str, ref: rfm.ReferenceDate = None, clusters: int = 3,
+                   seed: int = 42) -> DataFrame:
+    """Train on transaction CSV files and register the champion in the model store at ``store``; one row per family."""
+    result = leaderboard.train_and_register(spark, tx_source.read_transactions_csv(spark, files), store, ref=ref,
+                                            clusters=clusters, seed=seed)
+    sizes = [F.lit(n).cast("bigint").alias(name) for name, n in (("n_train", result.n_train), ("n_test", result.n_test))]
+    return result.leaderboard.select("family", "params", *sizes, "accuracy", "precision", "recall", "f1", "roc_auc", "is_champion")
+
+
 def _champion(spark: SparkSession, folder: str):
     return leaderboard.ensure_champion(spark, _transactions(spark, folder), model_store(spark, folder))
 

@@ -31,33 +31,38 @@ def scale_rfm(customers: DataFrame) -> DataFrame:
     """Adds ``<column>_scaled`` = (x - lo) / (hi - lo) over all customers, 0 when hi equals lo."""
     bounds = customers.agg(*[agg(c).alias(f"{name}_{c}") for c in RFM
                              for name, agg in (("lo", F.min), ("hi", F.max))])
-    scaled = []
-    for c in RFM:
-        lo = bounds.select(f"lo_{c}").scalar()
-        hi = bounds.select(f"hi_{c}").scalar()
-        x = F.col(c).cast("double")
-        scaled.append(F.when(hi == lo, F.lit(0.0)).otherwise((x - lo) / (hi - lo)).alias(f"{c}_scaled"))
-    return customers.select("*", *scaled)
+    return customers.select("*", *[
+        _scaled(c, bounds.select(f"lo_{c}").scalar(), bounds.select(f"hi_{c}").scalar()) for c in RFM])
+
+
+def _scaled(name: str, lo: Column, hi: Column) -> Column:
+    return F.when(hi == lo, F.lit(0.0)).otherwise((F.col(name).cast("double") - lo) / (hi - lo)).alias(f"{name}_scaled")
+
+
+def scale_rfm_within(customers: DataFrame, period: str) -> DataFrame:
+    """Like ``scale_rfm``, but among the customers of each calendar period."""
+    bounds = customers.groupBy(period).agg(*[agg(c).alias(f"{name}_{c}") for c in RFM
+                                             for name, agg in (("lo", F.min), ("hi", F.max))])
+    # One row for each calendar period, whatever the number of customers.
+    return customers.join(F.broadcast(bounds), period).select(
+        *customers.columns, *[_scaled(c, F.col(f"lo_{c}"), F.col(f"hi_{c}")) for c in RFM])
 
 
 def rfm_scaled(rfm: DataFrame) -> DataFrame:
     return scale_rfm(rfm).select("CustomerId", *SCALED)
 
 
-def _nearest(centres: Sequence[Sequence[float]]) -> Column:
-    """struct(d, c): squared distance to the nearest centre and its number; ties to the lower number."""
-    candidates = []
-    for number, centre in enumerate(centres):
-        distance = sum(((F.col(s) - F.lit(float(v))) ** 2 for s, v in zip(SCALED, centre)), F.lit(0.0))
-        candidates.append(F.struct(distance.alias("d"), F.lit(number).alias("c")))
-    return F.array_min(F.array(*candidates))
+def _nearest(centres: Sequence[Sequence[float]], tie: float) -> tuple[Column, Column]:
+    """The nearest centre's number and its squared distance; distances within ``tie`` go to the lower number."""
+    distances = [sum(((F.col(s) - F.lit(float(v))) ** 2 for s, v in zip(SCALED, centre)), F.lit(0.0)) for centre in centres]
+    least = F.array_min(F.array(*distances))
+    return F.coalesce(*[F.when(d - least <= tie, F.lit(i)) for i, d in enumerate(distances)]), least
 
 
-def assign_segments(scaled: DataFrame, centres: Sequence[Sequence[float]] = DEFAULT_CENTRES) -> DataFrame:
+def assign_segments(scaled: DataFrame, centres: Sequence[Sequence[float]] = DEFAULT_CENTRES, tie: float = 0.0) -> DataFrame:
     """Adds Cluster, the number of the nearest centre, and distance_sq, the squared distance to it."""
-    nearest = _nearest(centres)
-    return scaled.select("*", nearest.alias("_nearest")).select(
-        *scaled.columns, F.col("_nearest.c").alias("Cluster"), F.col("_nearest.d").alias("distance_sq"))
+    number, distance = _nearest(centres, tie)
+    return scaled.select("*", number.alias("Cluster"), distance.alias("distance_sq"))
 
 
 def cluster_profile(members: DataFrame) -> DataFrame:

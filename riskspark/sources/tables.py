@@ -68,12 +68,20 @@ SCORED_HOLDOUT_SCHEMA = T.StructType([
     T.StructField("predicted", T.IntegerType()),
 ])
 
+LOAN_OUTCOME_SCHEMA = T.StructType([
+    T.StructField("CustomerId", T.StringType()),
+    T.StructField("period", T.DateType()),
+    T.StructField("observed_on", T.DateType()),
+    T.StructField("defaulted", T.IntegerType()),
+])
+
 SCHEMAS = {
     "transactions": TRANSACTION_SCHEMA,
     "feature_requests": FEATURE_REQUEST_SCHEMA,
     "model_runs": MODEL_RUN_SCHEMA,
     "cv_scores": CV_SCORE_SCHEMA,
     "scored_holdout": SCORED_HOLDOUT_SCHEMA,
+    "loan_outcomes": LOAN_OUTCOME_SCHEMA,
 }
 
 

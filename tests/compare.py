@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("transactions", "feature_requests", "model_runs", "cv_scores", "scored_holdout")
+TABLES = ("transactions", "feature_requests", "model_runs", "cv_scores", "scored_holdout", "loan_outcomes")
 
 
 def duckdb_result(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
