@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -30,11 +31,14 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._words: dict[str, bytes] = {}
-        # A word of ASCII letters is one unit of the vocabulary's model, which then can encode it directly.
+        # A word of letters is one unit of the vocabulary's model, which then can encode it directly.
         self._model, normalizer = self._tokenizer.model, self._tokenizer.normalizer
         self._lower = normalizer is not None and normalizer.normalize_str("A") == "a"
-        self._lead = self._tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
+        units = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        self._lead = units(" a")[0][0][:-1]
+        self._latin = {i: units(" " + chr(i))[0][0][len(self._lead):] for i in range(0xC0, 0x100) if chr(i).isalpha()}
         self._marks = {mark: self._ids("a" + mark)[len(self._ids("a")):] for mark in ",."}
+        self._newline = self._ids("a\nb")[len(self._ids("a")):-len(self._ids("b"))]
 
     @property
     def vocabulary_size(self) -> int:
@@ -44,12 +48,24 @@ class WordEncoder:
         return np.asarray(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def _word(self, word: str) -> bytes:
-        """The ids of a word that follows a space."""
+        """The ids of a word that follows a space; it may hold line ends between its parts."""
+        if "\n" in word:
+            first, *lines = word.split("\n")
+            if all(part and not part[0].isspace() and not part[-1].isspace() for part in (first, *lines)):
+                return self._newline.join([self._part(first, " "), *(self._part(line, "") for line in lines)])
+        return self._part(word, " ")
+
+    def _part(self, word: str, space: str) -> bytes:
+        """The ids of ``space`` and a word; ``space`` is empty where a line starts."""
         letters, mark = (word[:-1], self._marks[word[-1]]) if word[-1] in self._marks else (word, b"")
-        if not (letters.isascii() and letters.isalpha()):
-            return self._ids(" " + word)
-        unit = self._lead + (letters.lower() if self._lower else letters)
-        return np.array([t.id for t in self._model.tokenize(unit)], dtype="<u4").tobytes() + mark
+        if not letters.isalpha():
+            return self._ids(space + word)
+        unit = letters.lower() if self._lower else letters
+        if not letters.isascii():
+            if not self._latin.keys() >= {ord(c) for c in letters if c > "\x7f"}:
+                return self._ids(space + word)
+            unit = unit.translate(self._latin)
+        return array("I", [t.id for t in self._model.tokenize(self._lead + unit if space else unit)]).tobytes() + mark
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text; no ids for null or empty text. Special tokens' names are ordinary text."""

@@ -3,6 +3,7 @@
 import collections
 import hashlib
 import os
+import random
 import re
 import zlib
 
@@ -11,7 +12,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from riskspark.llm import queries
+from riskspark.llm import queries, word_encoder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -183,3 +184,14 @@ def test_toxicity_held_out(spark):
     assert all(zlib.crc32(str(r.doc_id).encode()) % 5 == 0 and r.predicted == (r.score >= 0.5) for r in held)
     assert np.mean([r.predicted == toxic[r.doc_id] for r in held]) > 0.97
     assert np.mean([r.predicted for r in held if toxic[r.doc_id]]) > 0.85
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_encode_like_whole_texts(name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    whole, words, draw = Tokenizer.from_file(path), word_encoder.WordEncoder(path), random.Random(1)
+    whole.encode_special_tokens = True
+    parts = ["é", "É", "ß", "a", "Zb", "\n", " ", " ", ".", ",", "'s", "µ", "ª", "7", "\t", "\r", "İ", "e\u0301", "中", "<|endoftext|>", "\xa0", "÷"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(1, 12))) for _ in range(5000)] + [" a" + "\nb" * 5000]
+    for text in texts:
+        assert np.frombuffer(words.encode(text), dtype="<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text[:50]
