@@ -2,8 +2,12 @@
 
 The network predicts each word from its neighbours on both sides, with the
 word itself hidden. A text's score is the sum of the log-probabilities of all
-its words. The frequent words of the corpus are symbols of their own; all other words share
-symbols by hash.
+its words. The most frequent words of the corpus are symbols of their own; all
+other words share symbols by hash. The network gives the probability of a
+symbol, and the word's share of all occurrences of its symbol the rest, so
+that every word of the corpus has a probability of its own. These counts stay
+a table, which grows with the corpus; each block of texts gets those of its
+own words.
 
 Training covers every document once. In each round the tasks train copies of
 the current network on their share of the documents, and the copies are
@@ -21,6 +25,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from riskspark.llm.storage import stored
+
 #: Symbols in all, and how many of them are shared by rare words.
 SYMBOLS, SHARED = 256, 64
 #: Neighbours on each side, and width of the hidden layer.
@@ -30,6 +36,8 @@ ROUNDS = 2
 STEP, BLOCK_WORDS = 0.5, 2_048
 #: Words counted in memory before they are handed on.
 COUNTED_WORDS = 200_000
+#: Bytes of text that are scored together.
+SCORED_BYTES = 8_000_000
 
 
 class Network(NamedTuple):
@@ -94,16 +102,22 @@ def log_likelihoods(net: Network, near: np.ndarray, symbols: np.ndarray) -> np.n
     return out
 
 
-def _symbols(text: bytes | None, known: dict[bytes, int]) -> np.ndarray:
-    """Symbol numbers of a text's words; words that are not ``known`` share the last SHARED symbols by hash."""
-    words = (text or b"").lower().split()
+def _words(text: bytes | None) -> list[bytes]:
+    return (text or b"").lower().split()
+
+
+def _symbols(words: list[bytes], known: dict[bytes, int]) -> np.ndarray:
+    """Symbol numbers of words; those that are not ``known`` share the last SHARED symbols by hash."""
     get, base = known.get, SYMBOLS - SHARED
     return np.array([s if (s := get(w)) is not None else base + zlib.crc32(w) % SHARED for w in words], dtype=np.int64)
 
 
 class MaskedModel(NamedTuple):
+    """known: the words with a symbol of their own; shared: occurrences of each shared symbol; words: every word of the corpus and its occurrences (word, n)."""
     known: dict[bytes, int]
     network: Network
+    shared: np.ndarray
+    words: DataFrame
 
 
 def fit_masked_model(docs: DataFrame) -> MaskedModel:
@@ -119,21 +133,24 @@ def fit_masked_model(docs: DataFrame) -> MaskedModel:
         made = lambda: pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], names=["word", "n"])
         for batch in batches:
             for text in batch.column(0):
-                seen.update((text.as_py() or b"").lower().split())
+                seen.update(_words(text.as_py()))
                 if len(seen) > COUNTED_WORDS:
                     yield made()
                     seen.clear()
         yield made()
 
-    words = texts.mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    words = stored(texts.mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     frequent = words.orderBy(F.desc("n"), "word").limit(SYMBOLS - SHARED).collect()
-    total = words.agg(F.sum("n")).first()[0] or 0
     known = {bytes(r.word): i for i, r in enumerate(frequent)}
-    counts = np.full(SYMBOLS, max(0, total - sum(r.n for r in frequent)) / SHARED)
+    counts = np.zeros(SYMBOLS)
     counts[:len(frequent)] = [r.n for r in frequent]
-    counts[len(frequent):SYMBOLS - SHARED] = 0
+    shared = counts[SYMBOLS - SHARED:]
+    for r in words.groupBy((F.crc32("word") % SHARED).alias("symbol")).agg(F.sum("n").alias("n")).collect():
+        shared[r.symbol] = r.n
+    for r in frequent:
+        shared[zlib.crc32(r.word) % SHARED] -= r.n
     network = new_network(counts)
-    for part in range(ROUNDS if total else 0):
+    for part in range(ROUNDS if known else 0):
         sent = spark.sparkContext.broadcast((known, network.flat()))
 
         def train_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +165,7 @@ def fit_masked_model(docs: DataFrame) -> MaskedModel:
 
             for batch in batches:
                 for text in batch.column(0):
-                    symbols = _symbols(text.as_py(), vocabulary)
+                    symbols = _symbols(_words(text.as_py()), vocabulary)
                     held.append((_neighbours(symbols), symbols))
                     size += len(symbols)
                     if size >= 32 * BLOCK_WORDS:
@@ -165,27 +182,42 @@ def fit_masked_model(docs: DataFrame) -> MaskedModel:
                     .groupBy("at").agg((F.sum(F.col("n") * F.col("value")) / F.sum("n")).alias("value")).toPandas())
         if len(averaged):
             network = Network.unflat(averaged.sort_values("at")["value"].to_numpy())
-    return MaskedModel(known, network)
+    return MaskedModel(known, network, shared, words)
 
 
 def score_texts(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """doc_id, n_words, log_likelihood (summed over all words) and mean_log_likelihood of every row.
 
-    A null or empty text has no words, a log-likelihood of 0 and a null mean.
+    A word that the corpus lacks counts like one that it has once. A null or
+    empty text has no words, a log-likelihood of 0 and a null mean.
     """
-    sent = docs.sparkSession.sparkContext.broadcast((model.known, model.network.flat()))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, values = sent.value
-        network = Network.unflat(values)
-        for batch in batches:
-            for part in (batch.slice(i, 128) for i in range(0, batch.num_rows, 128)):
-                symbols = [_symbols(t.as_py(), known) for t in part.column(1)]
-                sizes = np.array([len(s) for s in symbols])
-                each = log_likelihoods(network, np.concatenate([_neighbours(s) for s in symbols]), np.concatenate(symbols))
-                sums = np.diff(np.append(0, np.cumsum(each))[np.append(0, np.cumsum(sizes))])
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes, pa.int64()), pa.array(sums)], names=["doc_id", "n_words", "log_likelihood"])
-
-    scored = docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
+    totals = np.append(np.zeros(SYMBOLS - SHARED), np.log(model.shared + 1))
+    sent = docs.sparkSession.sparkContext.broadcast((model.known, model.network.flat(), totals))
+    blocks = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SCORED_BYTES
+    dealt = docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block")).groupBy("block")
+
+    def rare_words(block: pa.Table) -> pa.Table:
+        found: set[bytes] = set()
+        for text in block["text"]:
+            found.update(_words(text.as_py()))
+        found.difference_update(sent.value[0])
+        return pa.table({"block": pa.array([block["block"][0].as_py()] * len(found), pa.int64()), "word": pa.array(found, pa.binary())})
+
+    def score(block: pa.Table, counted: pa.Table) -> pa.Table:
+        known, values, log_totals = sent.value
+        network, count = Network.unflat(values), dict(zip(counted["word"].to_pylist(), counted["n"].to_pylist())).get
+        sizes, sums = [], []
+        for i in range(0, block.num_rows, 128):
+            words = [_words(t.as_py()) for t in block["text"].slice(i, 128)]
+            symbols = [_symbols(w, known) for w in words]
+            own, joined = np.array([len(s) for s in symbols]), np.concatenate(symbols)
+            each = log_likelihoods(network, np.concatenate([_neighbours(s) for s in symbols]), joined)
+            each += np.log(np.array([count(w, 1) for text in words for w in text], dtype=float)) - log_totals[joined]
+            sums.append(np.diff(np.append(0, np.cumsum(each))[np.append(0, np.cumsum(own))]))
+            sizes.append(own)
+        return pa.table({"doc_id": block["doc_id"], "n_words": pa.array(np.concatenate(sizes), pa.int64()), "log_likelihood": pa.array(np.concatenate(sums))})
+
+    counted = dealt.applyInArrow(rare_words, "block bigint, word binary").join(model.words, "word")
+    scored = dealt.cogroup(counted.groupBy("block")).applyInArrow(
         score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words bigint, log_likelihood double")
     return scored.withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_words"))

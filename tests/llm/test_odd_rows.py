@@ -1,6 +1,7 @@
 """Every corpus operator on nulls, empty and repeated rows, clashing columns and empty tables."""
 
 import os
+import zlib
 
 import numpy as np
 import pytest
@@ -151,6 +152,19 @@ def test_masked_model_prefers_word_order_of_its_corpus(spark, awkward_docs, no_d
     assert masked_model.score_texts(no_docs, masked_model.fit_masked_model(awkward_docs)).count() == 0
 
 
+def test_masked_model_tells_rare_words_of_one_symbol_apart(spark):
+    """Words that share a symbol differ by how often the corpus has them, and unknown letters score like a word that occurs once."""
+    symbol = lambda word: zlib.crc32(word.encode()) % masked_model.SHARED
+    names = [f"name{i}" for i in range(2000)]  # made up for the test
+    often, once, unknown = [w for w in names if symbol(w) == 5][:3]
+    frequent = " ".join(f"w{i}" for i in range(masked_model.SYMBOLS))
+    rows = [(i, f"{frequent} {frequent} {often if i % 2 else ''}") for i in range(60)] + [(60, once)]
+    model = masked_model.fit_masked_model(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    asked = spark.createDataFrame([(i, f"w1 w2 {w} w3 w4") for i, w in enumerate((often, once, unknown))], "doc_id bigint, text string")
+    scores = {r.doc_id: r.log_likelihood for r in masked_model.score_texts(asked, model).collect()}
+    assert scores[0] - scores[1] == pytest.approx(np.log(30)) and scores[1] == pytest.approx(scores[2])
+
+
 def test_urls(spark):
     urls = [None, "", "no scheme", "http://", "http://EXAMPLE.com/en/x", "http://example.com", "a://b://c.com/", "http://example.com/en/x", "http://www.example.com/en/?q", "x" * 5000]
     pages = spark.createDataFrame([(i, u, 1) for i, u in enumerate(urls)], "page_id int, url string, rule int")
