@@ -1,10 +1,11 @@
 """Quality rules: drop boilerplate lines of each source and documents that hold little else.
 
 A line counts as boilerplate when it stands in many distinct documents of one
-source. Copies of a document, exact or slightly changed, share all their lines
-without being boilerplate, so documents are told apart by what stands around
-the line: the smallest hash of three successive words in their other lines,
-which copies have in common.
+source. Copies of a document, exact or slightly changed, share their lines
+without being boilerplate, and count as one document. They are told by what a
+document has of its own, outside all lines that many texts share: copies have
+nothing there, or slightly changed lines with mostly the same words. A template
+of many lines is thus no sign of copies.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from riskspark.llm.storage import stored
 MIN_WORDS = 50
 #: Percent of words in three-word windows that occur again, above which a document is rejected.
 MAX_REPEATED_PERCENT = 50
+#: Smallest hashes that are kept of a line's three-word windows, each by another order.
+SKETCH = 8
 #: A line is boilerplate if it stands in at least this many distinct documents of its source ...
 MIN_LINE_DOCS = 10
 #: ... and in more than this share of them.
@@ -34,7 +37,8 @@ MAX_REMOVED_SHARE = 0.5
 SPACES = " \t\n\r\x0b\x0c"
 SYMBOLS = "#*$%&|<>"
 _DIGITS = re.compile(rb"[0-9]+")
-_LINE = pa.struct([("line", pa.int32()), ("line_hash", pa.int64()), ("words", pa.int64()), ("around", pa.int64())])
+_LINE = pa.struct([("line", pa.int32()), ("line_hash", pa.int64()), ("words", pa.int64()), ("sketch", pa.list_(pa.int64()))])
+_ORDERS = np.random.default_rng(11).integers(1 << 62, 1 << 63, SKETCH, dtype=np.uint64) | np.uint64(1)
 _COUNTS = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint"
 
 
@@ -65,18 +69,20 @@ def _repeated_words(numbers: np.ndarray) -> int:
     return int(covered.sum())
 
 
-def _around(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """For each line, given its first word's position, the smallest three-word hash that starts in another line."""
-    if len(first) < 2 or len(hashes) < 3:
-        return np.zeros(len(first), dtype=np.int64)
-    mixed = hashes[:-2] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:-1] * np.uint64(0xC2B2AE3D27D4EB4F) + hashes[2:] * np.uint64(0x165667B19E3779F9)
+def _line_hash(words: list[bytes]) -> int:
+    """A hash of a line without case and numbers; where most words hold digits, these are what the line says, and count."""
+    plain = b" ".join(words).lower()
+    if 2 * sum(_DIGITS.search(w) is not None for w in words) <= len(words):
+        plain = _DIGITS.sub(b"0", plain)
+    return xxhash.xxh64_intdigest(plain) - (1 << 63)
+
+
+def _sketches(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each line, given its first word's position, the smallest hash by each order of the three-word windows that start in it."""
+    after = np.append(hashes, np.zeros(2, dtype=np.uint64))
+    mixed = hashes * np.uint64(0x9E3779B97F4A7C15) + after[1:-1] * np.uint64(0xC2B2AE3D27D4EB4F) + after[2:] * np.uint64(0x165667B19E3779F9)
     mixed ^= mixed >> np.uint64(29)
-    mixed = np.append(mixed * np.uint64(0xBF58476D1CE4E5B9), np.full(2, np.iinfo(np.uint64).max, dtype=np.uint64))
-    least = np.minimum.reduceat(mixed, first)
-    lowest = int(np.argmin(least))
-    out = np.full(len(first), least[lowest], dtype=np.uint64)
-    out[lowest] = np.delete(least, lowest).min()
-    return out.view(np.int64)
+    return np.stack([np.minimum.reduceat((mixed * order) >> np.uint64(32), first) for order in _ORDERS], axis=1).astype(np.int64)
 
 
 def measure_text(text: str | None) -> tuple[tuple[int, int, int, int, int], list[dict]]:
@@ -90,12 +96,12 @@ def measure_text(text: str | None) -> tuple[tuple[int, int, int, int, int], list
             seen.add(line)
             first.append(len(words))
             words += own
-            lines.append({"line": i, "words": len(own), "line_hash": xxhash.xxh64_intdigest(_DIGITS.sub(b"0", b" ".join(own).lower())) - (1 << 63)})
+            lines.append({"line": i, "words": len(own), "line_hash": _line_hash(own)})
     if not words:
         return (0, 0, sum(map(text.count, SYMBOLS)), 0, 0), lines
     numbers, hashes = _word_numbers(words)
-    for line, around in zip(lines, _around(hashes, np.array(first)).tolist()):
-        line["around"] = around
+    for line, sketch in zip(lines, _sketches(hashes, np.array(first)).tolist()):
+        line["sketch"] = sketch
     return (len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)), repeated_lines,
             _repeated_words(numbers)), lines
 
@@ -109,6 +115,22 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "source", "text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines"])
 
 
+def _line_documents(lines: DataFrame) -> DataFrame:
+    """host, line_hash and line_docs, the number of distinct documents, of lines that stand in MIN_LINE_DOCS of them at least."""
+    shared = (lines.select("host", "line_hash", "text_hash").distinct().groupBy("host", "line_hash").agg(F.count("*").alias("texts"))
+              .where(F.col("texts") >= MIN_LINE_DOCS))
+    own = F.array(*(F.coalesce(F.min(F.when(F.col("texts").isNull(), F.col("sketch")[i])), F.lit(-1)) for i in range(SKETCH)))
+    texts = stored(lines.join(shared, ["host", "line_hash"], "left").groupBy("host", "text_hash")
+                   .agg(own.alias("own"), F.collect_set(F.when(F.col("texts").isNotNull(), F.col("line_hash"))).alias("held"))
+                   .where(F.size("held") > 0), "shared-lines")
+    parts = texts.select("host", "text_hash", F.posexplode("own").alias("at", "least"))
+    alike = parts.groupBy("host", "at", "least").agg(F.min("text_hash").alias("copy_of"))
+    copies = parts.join(alike, ["host", "at", "least"]).groupBy("host", "text_hash").agg(F.min("copy_of").alias("copy_of"))
+    return (texts.select("host", "text_hash", F.explode("held").alias("line_hash")).join(copies, ["host", "text_hash"])
+            .select("host", "line_hash", "copy_of").distinct().groupBy("host", "line_hash").agg(F.count("*").alias("line_docs"))
+            .where(F.col("line_docs") >= MIN_LINE_DOCS))
+
+
 def judge_documents(docs: DataFrame) -> DataFrame:
     """One row for each distinct pair of doc_id and text, with its counts and verdict.
 
@@ -120,13 +142,11 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     measured = stored(
         docs.select("doc_id", F.col("source").cast("string").alias("source"), F.xxhash64("text").alias("text_hash"), "text")
         .mapInArrow(_measure, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, source string, text_hash bigint, {_COUNTS}, "
-                              "lines array<struct<line:int,line_hash:bigint,words:bigint,around:bigint>>"), "line-counts")
+                              "lines array<struct<line:int,line_hash:bigint,words:bigint,sketch:array<bigint>>>"), "line-counts")
     key = [F.coalesce("source", F.lit("")).alias("host")]
     lines = measured.select("doc_id", "text_hash", *key, F.inline("lines"))
     hosts = measured.groupBy(*key).agg(F.count("*").alias("host_docs"))
-    boilerplate = (lines.select("host", "line_hash", "around").distinct()
-                   .groupBy("host", "line_hash").agg(F.count("*").alias("line_docs")).where(F.col("line_docs") >= MIN_LINE_DOCS)
-                   .join(hosts, "host").where(F.col("line_docs") > MAX_LINE_SHARE * F.col("host_docs")))
+    boilerplate = _line_documents(lines).join(hosts, "host").where(F.col("line_docs") > MAX_LINE_SHARE * F.col("host_docs"))
     removed = (lines.join(boilerplate, ["host", "line_hash"], "left_semi").select("doc_id", "text_hash", "line", "words").distinct()
                .groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list("line")).alias("removed_lines"), F.sum("words").alias("removed_words")))
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))

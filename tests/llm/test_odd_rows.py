@@ -62,6 +62,20 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert kept[0] == own(0, 60) and kept[200] == rows[70][1]
 
 
+def test_documents_of_one_template_are_no_copies(spark):
+    """Documents that hold little but a template of several lines go; slightly changed copies of one good document stay."""
+    own = lambda i, n: " ".join(f"word{i}x{j}" for j in range(n))
+    template = "\n".join(own(f"t{k}", 20) for k in range(5))
+    rows = [(i, f"{template}\n{own(i, 6)}", "site") for i in range(100)]
+    good = [own(f"g{k}", 30).split() for k in range(6)]
+    for i in range(100):
+        changed = [list(line) for line in good]
+        changed[i % 6][i % 30] = f"changed{i}"
+        rows.append((100 + i, "\n".join(map(" ".join, changed)), "site"))
+    kept = {r.doc_id: r.text for r in quality.keep_good_documents(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()}
+    assert set(kept) == set(range(100, 200)) and kept[100] == rows[100][1]
+
+
 def test_near_copies(awkward_docs, no_docs):
     for docs in (awkward_docs, no_docs):
         groups = near_copies.near_copy_groups(docs, 3, 2)
