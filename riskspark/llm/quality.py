@@ -27,17 +27,17 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: Smallest hashes that are kept of a line's three-word windows, each by another order.
 SKETCH = 8
-#: A line is boilerplate if it stands in at least this many distinct documents of its source ...
+#: A line is boilerplate if it stands in at least this many distinct documents of its source, however large that is ...
 MIN_LINE_DOCS = 10
-#: ... and in more than this share of them.
-MAX_LINE_SHARE = 0.1
+#: ... and has at least this many bytes; shorter lines are often the same by chance.
+MIN_LINE_BYTES = 24
 #: A document is depleted if more than this share of its words stands in boilerplate lines.
 MAX_REMOVED_SHARE = 0.5
 
 SPACES = " \t\n\r\x0b\x0c"
 SYMBOLS = "#*$%&|<>"
 _DIGITS = re.compile(rb"[0-9]+")
-_LINE = pa.struct([("line", pa.int32()), ("line_hash", pa.int64()), ("words", pa.int64()), ("sketch", pa.list_(pa.int64()))])
+_LINE = pa.struct([("line", pa.int32()), ("line_hash", pa.int64()), ("long", pa.bool_()), ("words", pa.int64()), ("sketch", pa.list_(pa.int64()))])
 _ORDERS = np.random.default_rng(11).integers(1 << 62, 1 << 63, SKETCH, dtype=np.uint64) | np.uint64(1)
 _COUNTS = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint"
 
@@ -96,7 +96,7 @@ def measure_text(text: str | None) -> tuple[tuple[int, int, int, int, int], list
             seen.add(line)
             first.append(len(words))
             words += own
-            lines.append({"line": i, "words": len(own), "line_hash": _line_hash(own)})
+            lines.append({"line": i, "words": len(own), "long": len(b" ".join(own)) >= MIN_LINE_BYTES, "line_hash": _line_hash(own)})
     if not words:
         return (0, 0, sum(map(text.count, SYMBOLS)), 0, 0), lines
     numbers, hashes = _word_numbers(words)
@@ -116,12 +116,12 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _line_documents(lines: DataFrame) -> DataFrame:
-    """host, line_hash and line_docs, the number of distinct documents, of lines that stand in MIN_LINE_DOCS of them at least."""
+    """host, line_hash and line_docs, the number of distinct documents, of long lines that stand in MIN_LINE_DOCS of them at least."""
     shared = (lines.select("host", "line_hash", "text_hash").distinct().groupBy("host", "line_hash").agg(F.count("*").alias("texts"))
               .where(F.col("texts") >= MIN_LINE_DOCS))
     own = F.array(*(F.coalesce(F.min(F.when(F.col("texts").isNull(), F.col("sketch")[i])), F.lit(-1)) for i in range(SKETCH)))
     texts = stored(lines.join(shared, ["host", "line_hash"], "left").groupBy("host", "text_hash")
-                   .agg(own.alias("own"), F.collect_set(F.when(F.col("texts").isNotNull(), F.col("line_hash"))).alias("held"))
+                   .agg(own.alias("own"), F.collect_set(F.when(F.col("texts").isNotNull() & F.col("long"), F.col("line_hash"))).alias("held"))
                    .where(F.size("held") > 0), "shared-lines")
     parts = texts.select("host", "text_hash", F.posexplode("own").alias("at", "least"))
     alike = parts.groupBy("host", "at", "least").agg(F.min("text_hash").alias("copy_of"))
@@ -142,12 +142,11 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     measured = stored(
         docs.select("doc_id", F.col("source").cast("string").alias("source"), F.xxhash64("text").alias("text_hash"), "text")
         .mapInArrow(_measure, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, source string, text_hash bigint, {_COUNTS}, "
-                              "lines array<struct<line:int,line_hash:bigint,words:bigint,sketch:array<bigint>>>"), "line-counts")
+                              "lines array<struct<line:int,line_hash:bigint,long:boolean,words:bigint,sketch:array<bigint>>>"), "line-counts")
     key = [F.coalesce("source", F.lit("")).alias("host")]
     lines = measured.select("doc_id", "text_hash", *key, F.inline("lines"))
-    hosts = measured.groupBy(*key).agg(F.count("*").alias("host_docs"))
-    boilerplate = _line_documents(lines).join(hosts, "host").where(F.col("line_docs") > MAX_LINE_SHARE * F.col("host_docs"))
-    removed = (lines.join(boilerplate, ["host", "line_hash"], "left_semi").select("doc_id", "text_hash", "line", "words").distinct()
+    boilerplate = _line_documents(lines)
+    removed = (lines.where("long").join(boilerplate, ["host", "line_hash"], "left_semi").select("doc_id", "text_hash", "line", "words").distinct()
                .groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list("line")).alias("removed_lines"), F.sum("words").alias("removed_words")))
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     counted = measured.drop("lines", "source").dropDuplicates(["doc_id", "text_hash"]).withColumn("base_failed", base_failed).alias("c")

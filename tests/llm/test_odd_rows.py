@@ -76,6 +76,14 @@ def test_documents_of_one_template_are_no_copies(spark):
     assert set(kept) == set(range(100, 200)) and kept[100] == rows[100][1]
 
 
+def test_boilerplate_goes_from_large_sources_too(spark):
+    own = lambda i, n: " ".join(f"word{i}x{j}" for j in range(n))
+    notice = "this notice stands on some pages of a large site"
+    rows = [(i, own(i, 60) + (f"\n{notice}\nThank you." if i < 30 else ""), "site") for i in range(1000)]
+    kept = {r.doc_id: r.text for r in quality.keep_good_documents(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()}
+    assert len(kept) == 1000 and kept[0] == own(0, 60) + "\nThank you."
+
+
 def test_near_copies(awkward_docs, no_docs):
     for docs in (awkward_docs, no_docs):
         groups = near_copies.near_copy_groups(docs, 3, 2)
