@@ -119,6 +119,14 @@ def test_toxicity(awkward_docs, no_docs):
     assert toxicity.score_toxicity(no_docs, toxicity.fit_toxicity(no_docs.withColumn("toxic", F.lit(1)))).count() == 0
 
 
+def test_toxic_phrases_of_ordinary_words_count(spark):
+    """The labels are made up: only the order of two words tells the classes apart."""
+    rows = [(i, f"some plain text {'get lost' if i % 2 else 'lost get'} and more of it", i % 2) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    found = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs)).collect()}
+    assert all((found[i] >= 0.5) == bool(i % 2) for i in found)
+
+
 def test_contamination(awkward_docs, no_docs, benchmark, monkeypatch):
     found = sorted(contamination.find_contamination(awkward_docs, benchmark).collect(), key=str)
     assert len(found) == awkward_docs.count() and {i for r in found for i in r["items"]} == {"a", "b"}
