@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from riskspark.llm.storage import stored
-from riskspark.llm.word_encoder import encoder
+from riskspark.llm.text_encoder import encoder
 
 #: Pieces packed together in one group.
 GROUP_PIECES = 65_536

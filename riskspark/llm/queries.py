@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from riskspark.llm import contamination, language, masked_model, near_copies, packing, quality, repeats, token_files, toxicity, url_rules
+from riskspark.llm import alignment, balanced_packing, contamination, language, masked_model, near_copies, packing, quality, repeats, token_files, toxicity, url_rules
 from riskspark.session import new_folder
 from riskspark.sources.tables import table_path
 
@@ -23,6 +23,8 @@ URL_RULES = [
 ]
 #: Tokens of a training sequence, and the id that ends each document.
 SEQUENCE_TOKENS, END_ID = 1024, 2
+#: Tokens of a sequence whose cost is balanced.
+BALANCED_TOKENS = 4096
 #: Words of a fingerprint's shingle, and the most bits in which linked fingerprints differ.
 SHINGLE_WORDS, MAX_BITS = 3, 2
 
@@ -108,3 +110,15 @@ def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
     cut = repeats.remove_repeats(_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                       F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def balance_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into full sequences of about equal training cost."""
+    pieces = balanced_packing.pack_by_cost(_table(spark, folder, "documents"), _vocabulary("word_bpe_49k.json"), END_ID, BALANCED_TOKENS)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document's tokens correspond between a byte-level and a word-piece vocabulary."""
+    found, _ = alignment.align_tokens(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from riskspark.llm.word_encoder import encoder
+from riskspark.llm.text_encoder import encoder
 
 #: Stands for a null document id in the files.
 NO_ID = -(1 << 63)

@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from riskspark.llm import queries, word_encoder
+from riskspark.llm import queries, text_encoder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -189,7 +189,7 @@ def test_toxicity_held_out(spark):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_words_encode_like_whole_texts(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
-    whole, words, draw = Tokenizer.from_file(path), word_encoder.WordEncoder(path), random.Random(1)
+    whole, words, draw = Tokenizer.from_file(path), text_encoder.TextEncoder(path), random.Random(1)
     whole.encode_special_tokens = True
     parts = ["é", "É", "ß", "a", "Zb", "\n", " ", " ", ".", ",", "'s", "µ", "ª", "7", "\t", "\r", "İ", "e\u0301", "中", "<|endoftext|>", "\xa0", "÷"]
     texts = ["".join(draw.choices(parts, k=draw.randint(1, 12))) for _ in range(5000)] + [" a" + "\nb" * 5000]
