@@ -29,6 +29,8 @@ from riskspark.llm.text_encoder import encoder
 
 #: Pairs of documents in one block, about; a block ends with the document that reaches this number.
 BLOCK_PAIRS = 4_000_000
+#: Words remembered per Python worker, about half of them from before the last time the memory was full.
+MAX_WORDS = 400_000
 #: Groups that would give more links than this are counted by distinct ids.
 LARGE_GROUP = 1_000_000
 
@@ -114,11 +116,14 @@ class PairedTokenizers:
     def __init__(self, path_a: str, path_b: str):
         self._a, self._b = encoder(path_a), SentencePieceProcessor(model_file=path_b)
         self.size_b = self._b.get_piece_size()
-        self._bytes_a = self._a.token_bytes
         self._bytes_b = [self._piece_bytes(i) for i in range(self.size_b)]
         self._lengths_a = np.zeros(self._a.vocabulary_size, dtype=np.int64)
-        for i, own in self._bytes_a.items():
+        for i, own in self._a.token_bytes.items():
             self._lengths_a[i] = len(own)
+        # Without pieces that go on after a space, words can be encoded one by one.
+        self._by_word = not any(" " in own.lstrip(b" ").decode("utf-8", "replace") for own in self._bytes_b)
+        self._words: dict[str, bytes] = {}
+        self._earlier: dict[str, bytes] = {}
         self._lengths_b = np.array([len(own) for own in self._bytes_b])
         size = max(self.size_b, len(self._lengths_a))
         #: Each id's text before another id of its side, and at the end of a group's A or B side.
@@ -128,15 +133,34 @@ class PairedTokenizers:
         piece = self._b.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace("▁", " ").encode()
 
+    def _ids_b(self, texts: list[str]) -> list[bytes]:
+        """For each text, the ids of a space and the text as 32-bit integers; none if they don't give back its bytes."""
+        known = self._bytes_b.__getitem__
+        return [array("i", ids).tobytes() if b"".join(map(known, ids)) == (" " + text).encode() else b""
+                for text, ids in zip(texts, self._b.encode(texts, num_threads=1))]
+
+    def _word_ids_b(self, words: list[str]) -> bytes:
+        found = list(map(self._words.get, words))
+        if None in found:
+            new = {word for word, ids in zip(words, found) if ids is None}
+            if len(self._words) + len(new) > MAX_WORDS // 2:
+                self._earlier, self._words = self._words, {}
+            kept = {word: self._earlier[word] for word in new if word in self._earlier}
+            new = [word for word in new if word not in kept]
+            self._words |= kept | dict(zip(new, self._ids_b(new)))
+            found = [self._words[word] if ids is None else ids for word, ids in zip(words, found)]
+        return b"" if b"" in found else b"".join(found)
+
     def tokens(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of both sides; none if either side does not give back the text's bytes."""
         if text:
-            expected = (" " + text).encode()
-            b = self._b.encode(text, num_threads=1)
-            if b"".join(map(self._bytes_b.__getitem__, b)) == expected:
-                a = self._a.ids(" " + text)
-                if b"".join(map(self._bytes_a.__getitem__, a)) == expected:
-                    return np.frombuffer(array("q", a), dtype=np.int64), np.frombuffer(array("q", b), dtype=np.int64)
+            words = text.split(" ")
+            b = self._word_ids_b(words) if self._by_word and "" not in words else self._ids_b([text])[0]
+            if b:
+                # Byte-level tokens hold the text's own bytes, so they can only differ by missing some.
+                a = np.frombuffer(array("i", self._a.ids(" " + text)), dtype=np.int32).astype(np.int64)
+                if int(self._lengths_a[a].sum()) == len(text.encode()) + 1:
+                    return a, np.frombuffer(b, dtype=np.int32).astype(np.int64)
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
 
     def align(self, text: str | None) -> tuple[int, int, int, int, str, np.ndarray, np.ndarray]:
