@@ -4,8 +4,9 @@ A line counts as boilerplate when it stands in many distinct documents of one
 source. Copies of a document, exact or slightly changed, share their lines
 without being boilerplate, and count as one document. They are told by what a
 document has of its own, outside all lines that many texts share: copies have
-nothing there, or slightly changed lines with mostly the same words. A template
-of many lines is thus no sign of copies.
+slightly changed lines with mostly the same words. A template of many lines is
+thus no sign of copies. Texts that have nothing of their own are copies if they
+hold mostly the same shared lines.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from riskspark.llm.storage import stored
 
@@ -115,14 +116,20 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "source", "text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines"])
 
 
+def _held_sketch(held: Column) -> Column:
+    """For a set of lines, SKETCH hashes; sets that are mostly the same have some in common, others hardly ever."""
+    least = lambda order: F.array_min(F.transform(held, lambda line: F.xxhash64(line, F.lit(order))))
+    return F.array(*(F.xxhash64(*(least(3 * i + k) for k in range(3))) for i in range(SKETCH)))
+
+
 def _line_documents(lines: DataFrame) -> DataFrame:
     """host, line_hash and line_docs, the number of distinct documents, of long lines that stand in MIN_LINE_DOCS of them at least."""
     shared = (lines.select("host", "line_hash", "text_hash").distinct().groupBy("host", "line_hash").agg(F.count("*").alias("texts"))
               .where(F.col("texts") >= MIN_LINE_DOCS))
-    own = F.array(*(F.coalesce(F.min(F.when(F.col("texts").isNull(), F.col("sketch")[i])), F.lit(-1)) for i in range(SKETCH)))
+    own = F.array(*(F.min(F.when(F.col("texts").isNull(), F.col("sketch")[i])) for i in range(SKETCH)))
     texts = stored(lines.join(shared, ["host", "line_hash"], "left").groupBy("host", "text_hash")
                    .agg(own.alias("own"), F.collect_set(F.when(F.col("texts").isNotNull() & F.col("long"), F.col("line_hash"))).alias("held"))
-                   .where(F.size("held") > 0), "shared-lines")
+                   .where(F.size("held") > 0).withColumn("own", F.when(F.col("own")[0].isNull(), _held_sketch(F.col("held"))).otherwise(F.col("own"))), "shared-lines")
     parts = texts.select("host", "text_hash", F.posexplode("own").alias("at", "least"))
     alike = parts.groupBy("host", "at", "least").agg(F.min("text_hash").alias("copy_of"))
     copies = parts.join(alike, ["host", "at", "least"]).groupBy("host", "text_hash").agg(F.min("copy_of").alias("copy_of"))

@@ -16,10 +16,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
+
+from riskspark.llm.storage import stored
 
 #: Labelled documents that the models are fitted on, at most.
 TRAINING_DOCS = 20_000
+#: Tasks that share the training documents.
+TRAINING_TASKS = 32
 #: Letters of a stem.
 STEM = 4
 #: Documents' worth of evidence that the next level has in an estimate.
@@ -79,12 +83,12 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     Rows with a null text or label are left out. With one class only, every
     text gets that class's share as its score.
     """
-    sample = (labelled.where("text IS NOT NULL AND toxic IS NOT NULL").select(F.col("text"), F.col("toxic").cast("int").alias("toxic"))
-              .orderBy(F.xxhash64("text"), "toxic").limit(TRAINING_DOCS)
-              .withColumn("found", F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).cache())
+    sample = stored(
+        labelled.where("text IS NOT NULL AND toxic IS NOT NULL").select(F.col("text"), F.col("toxic").cast("int").alias("toxic"))
+        .orderBy(F.xxhash64("text"), "toxic").limit(TRAINING_DOCS).repartition(TRAINING_TASKS)
+        .withColumns({"found": F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)")), "row": F.monotonically_increasing_id()}), "toxicity-sample")
     n, n_toxic = sample.agg(F.count("*"), F.sum("toxic")).first()
     if not n or n_toxic in (0, n):
-        sample.unpersist()
         return ToxicityModel({}, {}, 20.0 if n_toxic else -20.0, 0.0)
     words = (sample.select("toxic", F.explode(F.array_distinct("found")).alias("word"))
              .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("docs"))
@@ -101,7 +105,7 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     known = (rated.where("value <> 0 OR stem_value <> 0").select("word", "value", "stem", "stem_value").collect())
     following = F.transform(F.slice("found", 2, F.greatest(F.size("found"), F.lit(1))), lambda word, i: F.struct(F.get("found", i).alias("before"), word.alias("word")))
     pairs: dict[str, dict[str, float]] = {}
-    for r in (sample.select("toxic", F.inline(F.array_distinct(following))).groupBy("before", "word").agg(F.sum("toxic").alias("pair_toxic"), F.count("*").alias("pair_docs"))
+    for r in (sample.select("row", "toxic", F.inline(following)).distinct().groupBy("before", "word").agg(F.sum("toxic").alias("pair_toxic"), F.count("*").alias("pair_docs"))
               .join(rated.select("word", "word_rate"), "word")
               .withColumn("pair_value", difference(rate(F.col("pair_toxic"), F.col("pair_docs"), F.col("word_rate"))))
               .where(F.abs(F.col("pair_value") - difference(F.col("word_rate"))) >= MIN_DIFFERENCE).select("word", "before", "pair_value").collect()):
@@ -114,7 +118,6 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
                                              names=["difference", "toxic"])
 
     fitted = np.array(sample.select("text", "toxic").mapInArrow(differences, "difference double, toxic int").collect(), dtype=float)
-    sample.unpersist()
     return model._replace(**dict(zip(("offset", "slope"), _fit_scale(fitted[:, 0], fitted[:, 1]))))
 
 

@@ -76,6 +76,16 @@ def test_documents_of_one_template_are_no_copies(spark):
     assert set(kept) == set(range(100, 200)) and kept[100] == rows[100][1]
 
 
+def test_documents_of_boilerplate_alone_go(spark):
+    """Documents that draw all their lines from one stock go; exact copies of one good document stay."""
+    draw, own = np.random.default_rng(4), lambda i, n: " ".join(f"word{i}x{j}" for j in range(n))
+    stock = [own(f"s{k}", 12) for k in range(40)]
+    rows = [(i, "\n".join(stock[k] for k in draw.permutation(40)[:8]), "site") for i in range(200)]
+    rows += [(200 + i, "\n".join(own(f"g{k}", 20) for k in range(6)), "site") for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    assert {r.doc_id for r in quality.judge_documents(docs).where("kept").collect()} == set(range(200, 250))
+
+
 def test_boilerplate_goes_from_large_sources_too(spark):
     own = lambda i, n: " ".join(f"word{i}x{j}" for j in range(n))
     notice = "this notice stands on some pages of a large site"
