@@ -12,6 +12,7 @@ import datetime as dt
 import hashlib
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
@@ -80,19 +81,16 @@ def modal_categories(spark: SparkSession, folder: str) -> DataFrame:
     return features.modal_categories(_transactions(spark, folder))
 
 
-def _saved_vocabulary(spark: SparkSession, modes: DataFrame) -> vocabulary.ModalIndicatorModel:
+def _saved_vocabulary(spark: SparkSession, modes: DataFrame) -> CountVectorizerModel:
     """Fit the indicator vocabulary, save it as a feature-model stage, and use the saved copy."""
     path = new_folder(spark, "feature-vocabulary")
-    vocabulary.ModalIndicatorEncoder().fit(modes).write().save(path)
-    return vocabulary.ModalIndicatorModel.load(path)
+    vocabulary.fit_vocabulary(modes).write().save(path)
+    return CountVectorizerModel.load(path)
 
 
 def category_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """The indicator columns the feature table gets, in position order."""
-    model = _saved_vocabulary(spark, features.modal_categories(_transactions(spark, folder)))
-    rows = [(k, v, f"{k}_{v}", i) for i, (k, v) in enumerate(zip(model.getOrDefault(model.kinds),
-                                                                 model.getOrDefault(model.values)))]
-    return spark.createDataFrame(rows, "kind string, value string, column_name string, position int")
+    return vocabulary.vocabulary_frame(_saved_vocabulary(spark, features.modal_categories(_transactions(spark, folder))), spark)
 
 
 def one_hot_modes(spark: SparkSession, folder: str) -> DataFrame:
@@ -393,7 +391,7 @@ def score_customers(spark: SparkSession, folder: str) -> DataFrame:
 def _feature_list(spark: SparkSession, folder: str) -> PipelineModel:
     """A pipeline carrying only the vocabulary fitted on the folder's transactions."""
     modes = features.modal_categories(_transactions(spark, folder))
-    return PipelineModel(stages=[vocabulary.ModalIndicatorEncoder().fit(modes)])
+    return PipelineModel(stages=[vocabulary.fit_vocabulary(modes)])
 
 
 def parse_feature_records(spark: SparkSession, folder: str) -> DataFrame:

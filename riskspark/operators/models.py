@@ -2,9 +2,10 @@
 
 Every fit is an MLlib job over a persisted training table. The grid search
 fits each (candidate, fold) pair on the other folds from a pool of driver
-threads, so small fits share the cluster. Boosted candidates that differ only
-in their number of rounds share one fit. Each model scores its held-out fold
-once; all scores are then ranked in one pass by ``metrics.roc_auc``.
+threads, so small fits share the cluster. All logistic fits share their passes
+over the data, and boosted candidates that differ only in their number of
+rounds share one fit. Each model scores its held-out fold once; all scores are
+then ranked in one pass by ``metrics.roc_auc``.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskspark.operators import metrics
-from riskspark.operators.logistic import SummedLossLogisticRegression
+from riskspark.operators.logistic import Problem, SummedLossLogisticRegression, fit_logistic
 from riskspark.session import FITS_AT_ONCE, new_folder
 
 # Deepest tree MLlib grows; an unlimited depth in a grid is fitted at this depth.
@@ -96,7 +97,7 @@ def first_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificatio
 
 
 def _fitted_together(family: str) -> list[list[Candidate]]:
-    """The candidates of a family by the fit that serves them, the one to fit first."""
+    """The candidates of a tree family by the fit that serves them, the one to fit first."""
     if family != "XGBoost":
         return [[c] for c in candidates(family)]
     groups: dict[tuple, list[Candidate]] = {}
@@ -123,21 +124,27 @@ def grid_search(train: DataFrame, families: list[str] | None = None, parallelism
     fold_sizes = {r.fold: r.n for r in train.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(fold_sizes.values())
     persisted = [train.where(F.col("fold") != f).persist(StorageLevel.MEMORY_AND_DISK) for f in folds]
-    jobs = [(group, i, f) for fam in families for group in _fitted_together(fam) for i, f in enumerate(folds)]
+    jobs = [(group, i, f) for fam in families if fam != "LogisticRegression" for group in _fitted_together(fam) for i, f in enumerate(folds)]
     try:
+        def score(cand: Candidate, fold: int, model) -> None:
+            fit_name = F.lit(f"{cand.family}|{cand.number}|{fold}").alias("_fit")
+            probabilities(model, train.where(F.col("fold") == fold), ["label"]).select(fit_name, "label", "probability").write.parquet(
+                f"{scores}/{cand.family}-{cand.number}-{fold}")
+
         def run(job):
+            if job == "LogisticRegression":
+                fits = [(c, f) for c in candidates(job) for f in folds]
+                for (cand, f), model in zip(fits, fit_logistic(train, [Problem(float(c.params["C"]), f) for c, f in fits])):
+                    score(cand, f, model)
+                return
             group, i, f = job
             model = fit(group[0], persisted[i], total - fold_sizes[f])
-            held_out = train.where(F.col("fold") == f)
             for cand in group:
-                part = model if cand is group[0] else first_rounds(model, cand.params["n_estimators"])
-                fit_name = F.lit(f"{cand.family}|{cand.number}|{f}").alias("_fit")
-                probabilities(part, held_out, ["label"]).select(fit_name, "label", "probability").write.parquet(
-                    f"{scores}/{cand.family}-{cand.number}-{f}")
+                score(cand, f, model if cand is group[0] else first_rounds(model, cand.params["n_estimators"]))
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            list(pool.map(run, jobs))
-        written = train.sparkSession.read.parquet(*[f"{scores}/{c.family}-{c.number}-{f}" for group, _, f in jobs for c in group])
+            list(pool.map(run, [*(f for f in families if f == "LogisticRegression"), *jobs]))
+        written = train.sparkSession.read.parquet(*[f"{scores}/{c.family}-{c.number}-{f}" for fam in families for c in candidates(fam) for f in folds])
         per_fold = metrics.roc_auc(written, key="_fit").select(
             F.split("_fit", r"\|")[0].alias("family"), F.split("_fit", r"\|")[1].cast("int").alias("candidate"),
             "roc_auc")

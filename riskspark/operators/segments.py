@@ -8,16 +8,15 @@ only values the driver sees are k-means centres (k x 3 numbers per start).
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from typing import Sequence
 
-from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskspark.session import cut_lineage
+from riskspark.operators.blocks import Arrays, read_block, sum_over_blocks, to_blocks
 
 RFM = ["Monetary", "Frequency", "Recency"]
 SCALED = [f"{c}_scaled" for c in RFM]
@@ -89,33 +88,84 @@ def flag_riskiest(members: DataFrame) -> DataFrame:
     return members.select("*", (F.col("Cluster") == riskiest).cast("int").alias("is_high_risk"))
 
 
-def fit_kmeans_centres(scaled: DataFrame, k: int = 3, starts: int = 10, seed: int = 42, max_iter: int = 300,
-                       tol: float = 1e-9, parallelism: int = 10) -> list[tuple[float, float, float]]:
-    """Centres of the best of ``starts`` k-means runs (lowest total squared distance).
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+
+
+def _points(block: Arrays) -> np.ndarray:
+    return np.stack([block[c] for c in SCALED], axis=1)
+
+
+def _draw_centres(blocks: DataFrame, chosen: list[np.ndarray], seed: int) -> list[np.ndarray]:
+    """Each start's centres and one more point, drawn in proportion to the squared distance from those it has.
 
-    Each start is an MLlib fit with its own seed, run to convergence; starts
-    run concurrently over one persisted copy of the points. Centres come back
-    distinct and sorted by (Monetary, Frequency, Recency), which numbers the
-    clusters. Fewer than k centres are returned when there are fewer distinct points.
+    Every point draws a waiting time that is shorter the further away it is; the
+    first of all is chosen. A start whose centres cover all points keeps them.
     """
-    points = cut_lineage(scaled.select(*SCALED, array_to_vector(F.array(*SCALED)).alias("features"))).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        # MLlib fails on fewer distinct points than clusters; then the points themselves are the best centres.
-        distinct = points.select(*SCALED).distinct().limit(k + 1).collect()
-        if len(distinct) <= k:
-            return sorted(tuple(r) for r in distinct)
+    step = len(chosen[0])
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                block, found = read_block(batch, i), []
+                points = _points(block)
+                for start, centres in enumerate(chosen):
+                    far = _squared_distances(points, centres).min(axis=1) if step else np.ones(len(points))
+                    waits = np.random.default_rng([seed, start, step, block["block"]]).exponential(size=len(points))
+                    times = np.divide(waits, far, out=np.full(len(points), np.inf), where=far > 0)
+                    at = int(times.argmin())
+                    if np.isfinite(times[at]):
+                        found.append({"start": start, "time": float(times[at]), "point": points[at].tolist()})
+                yield pa.RecordBatch.from_pylist(found, pa.schema([("start", pa.int32()), ("time", pa.float64()), ("point", pa.list_(pa.float64()))]))
+
+    drawn = {r.start: r.point for r in blocks.mapInArrow(first, "start int, time double, point array<double>")
+             .groupBy("start").agg(F.min_by("point", "time").alias("point")).collect()}
+    return [np.vstack([centres, drawn[i]]) if i in drawn else centres for i, centres in enumerate(chosen)]
+
+
+def _members(block: Arrays, chosen: list[np.ndarray]) -> np.ndarray:
+    """For each start and centre: its members, the sum of their points, and their squared distances to it."""
+    points, found = _points(block), []
+    for centres in chosen:
+        distances = _squared_distances(points, centres)
+        nearest, k = distances.argmin(axis=1), len(centres)
+        found += [np.bincount(nearest, minlength=k), *(np.bincount(nearest, x, k) for x in points.T), np.bincount(nearest, distances.min(axis=1), k)]
+    return np.concatenate(found).astype(float)
 
-        def fit(i: int):
-            model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=tol, initMode="k-means||").fit(points)
-            return model.summary.trainingCost, i, [tuple(float(v) for v in c) for c in model.clusterCenters()]
 
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, starts))) as pool:
-            results = list(pool.map(fit, range(starts)))
+def fit_kmeans_centres(scaled: DataFrame, k: int = 3, starts: int = 10, seed: int = 42, max_iter: int = 300,
+                       tol: float = 1e-9) -> list[tuple[float, ...]]:
+    """Centres of the best of ``starts`` k-means++ runs (lowest total squared distance).
+
+    All starts share their passes over the points: each pass assigns every point
+    to the centres of all starts that still move, and adds up their members.
+    Centres come back distinct and sorted by (Monetary, Frequency, Recency),
+    which numbers the clusters. Fewer than k centres are returned when there are
+    fewer distinct points.
+    """
+    blocks = to_blocks(scaled.select(*SCALED)).persist()
+    try:
+        chosen = [np.zeros((0, len(SCALED)))] * starts
+        for _ in range(k):
+            chosen = _draw_centres(blocks, chosen, seed)
+        costs, moving = [np.inf] * starts, [i for i in range(starts) if len(chosen[i])]
+        for _ in range(max_iter):
+            if not moving:
+                break
+            running = [chosen[i] for i in moving]
+            sums, at, still = sum_over_blocks(blocks, lambda block: _members(block, running)), 0, []
+            for i in moving:
+                own = sums[at:at + (len(SCALED) + 2) * len(chosen[i])].reshape(len(SCALED) + 2, -1)
+                at, costs[i] = at + own.size, own[-1].sum()
+                means = np.where(own[0] > 0, own[1:-1] / np.maximum(own[0], 1), chosen[i].T).T
+                if np.abs(means - chosen[i]).max() > tol:
+                    still.append(i)
+                chosen[i] = means
+            moving = still
     finally:
-        points.unpersist()
-    _, _, centres = min(results, key=lambda r: (r[0], r[1]))
-    return sorted(set(centres))
+        blocks.unpersist()
+    best = min(range(starts), key=lambda i: costs[i])
+    return sorted(set(map(tuple, chosen[best].tolist())))
 
 
 def kmeans_segments(scaled: DataFrame, k: int = 3, starts: int = 10, seed: int = 42, **fit_args) -> DataFrame:

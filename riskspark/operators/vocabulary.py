@@ -1,103 +1,59 @@
-"""The indicator vocabulary of the feature table, and the stage that applies it.
+"""The indicator vocabulary of the feature table, and the stages that apply it.
 
-Only values that are some customer's mode get an indicator. The vocabulary
-is fitted once, saved with the model, and never refitted while scoring; a
-modal value outside it sets all indicators of its kind to 0.
+Only values that are some customer's mode get an indicator. The vocabulary is
+fitted once, saved with the model, and never refitted while scoring; a modal
+value outside it sets all indicators of its kind to 0. A customer has one
+indicator of each kind at most, so indicators are kept as sparse vectors and a
+vocabulary may have any size.
 """
 
 from __future__ import annotations
 
-from pyspark import keyword_only
-from pyspark.ml import Estimator, Model
-from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.ml import Transformer
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KINDS = (("Cat", "modal_category"), ("Channel", "modal_channel"))
-MAX_LEVELS = 10_000
+#: The columns that hold a customer's indicator names, and the vector over the whole vocabulary.
+NAMES, INDICATORS = "indicator_names", "indicators"
 
 
-def vocabulary_frame(modes: DataFrame) -> DataFrame:
-    """One row per distinct modal value and kind: kind, value, column_name and position."""
-    spark = modes.sparkSession
-    levels = fit_levels(modes)
-    rows = [(kind, value, f"{kind}_{value}", i) for i, (kind, value) in enumerate(levels)]
-    return spark.createDataFrame(rows, "kind string, value string, column_name string, position int")
+def _own_names() -> Column:
+    return F.array(*(F.concat(F.lit(f"{kind}_"), F.col(column)) for kind, column in KINDS))
 
 
-def fit_levels(modes: DataFrame, max_levels: int = MAX_LEVELS) -> list[tuple[str, str]]:
-    """Distinct (kind, value) pairs: Cat values in code-point order, then Channel values.
+def fit_vocabulary(modes: DataFrame) -> CountVectorizerModel:
+    """The vocabulary of ``modes``: all Cat names in code-point order, then all Channel names.
 
-    The set is bounded by the number of distinct categories and channels, not
-    by the number of customers; a vocabulary above ``max_levels`` is an error
-    rather than a silent cut.
+    The model counts the names in column NAMES; see ``indicator_stages``.
     """
-    levels = modes.select(F.explode(F.array(*[
-        F.struct(F.lit(kind).alias("kind"), F.col(column).alias("value")) for kind, column in KINDS
-    ])).alias("level")).select("level.kind", "level.value").distinct()
-    collected = levels.limit(max_levels + 1).collect()
-    if len(collected) > max_levels:
-        raise ValueError(f"indicator vocabulary exceeds {max_levels} levels")
-    order = {kind: i for i, (kind, _) in enumerate(KINDS)}
-    return sorted(((r.kind, r.value) for r in collected), key=lambda kv: (order[kv[0]], kv[1]))
-
-
-class _VocabularyParams(Params):
-    kinds = Param(Params._dummy(), "kinds", "kind of each indicator (Cat or Channel)", TypeConverters.toListString)
-    values = Param(Params._dummy(), "values", "modal value of each indicator", TypeConverters.toListString)
-    outputPrefix = Param(Params._dummy(), "outputPrefix", "prefix of the indicator columns", TypeConverters.toString)
-
-    def column_names(self) -> list[str]:
-        return [f"{k}_{v}" for k, v in zip(self.getOrDefault(self.kinds), self.getOrDefault(self.values))]
+    names = [r.name for r in modes.select(F.explode(_own_names()).alias("name")).distinct().collect()]
+    order = [f"{kind}_" for kind, _ in KINDS]
+    names.sort(key=lambda name: (next(i for i, start in enumerate(order) if name.startswith(start)), name))
+    return CountVectorizerModel.from_vocabulary(names, inputCol=NAMES, outputCol=INDICATORS)
 
-    def output_columns(self) -> list[str]:
-        prefix = self.getOrDefault(self.outputPrefix)
-        return [f"{prefix}{i}" for i in range(len(self.getOrDefault(self.kinds)))]
 
+def indicator_stages(vocabulary: CountVectorizerModel) -> list[Transformer]:
+    """Pipeline stages that add INDICATORS to a table of customers with their modal values."""
+    own = ", ".join(f"concat('{kind}_', {column})" for kind, column in KINDS)
+    return [SQLTransformer(statement=f"SELECT *, array({own}) AS {NAMES} FROM __THIS__"), vocabulary]
 
-class ModalIndicatorEncoder(Estimator, _VocabularyParams, DefaultParamsReadable, DefaultParamsWritable):
-    """Fits the vocabulary of modal values; the model adds one 0/1 column per level."""
 
-    @keyword_only
-    def __init__(self, outputPrefix: str = "_ind_"):
-        super().__init__()
-        self._setDefault(kinds=[], values=[], outputPrefix="_ind_")
-        self._set(**self._input_kwargs)
+def names_literal(names: list[str]) -> Column:
+    """All names as one array literal, however many there are."""
+    return F.from_json(F.lit(json.dumps(names)), "array<string>")
 
-    def _fit(self, dataset: DataFrame) -> "ModalIndicatorModel":
-        levels = fit_levels(dataset)
-        return ModalIndicatorModel(kinds=[k for k, _ in levels], values=[v for _, v in levels],
-                                   outputPrefix=self.getOrDefault(self.outputPrefix))
 
-
-class ModalIndicatorModel(Model, _VocabularyParams, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds ``<prefix><position>`` int columns: 1 where the customer's modal value is that level."""
-
-    @keyword_only
-    def __init__(self, kinds: list[str] | None = None, values: list[str] | None = None, outputPrefix: str = "_ind_"):
-        super().__init__()
-        self._setDefault(kinds=[], values=[], outputPrefix="_ind_")
-        self._set(**self._input_kwargs)
-
-    def indicator_columns(self) -> list:
-        source = dict(KINDS)
-        kinds, values = self.getOrDefault(self.kinds), self.getOrDefault(self.values)
-        return [
-            F.coalesce((F.col(source[k]) == F.lit(v)).cast("int"), F.lit(0)).alias(name)
-            for k, v, name in zip(kinds, values, self.output_columns())
-        ]
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.select("*", *self.indicator_columns())
+def vocabulary_frame(vocabulary: CountVectorizerModel, spark) -> DataFrame:
+    """One row per indicator: kind, value, column_name and position."""
+    rows = [(*name.split("_", 1), name, i) for i, name in enumerate(vocabulary.vocabulary)]
+    return spark.createDataFrame(rows, "kind string, value string, column_name string, position int")
 
 
-def one_hot_long(modes: DataFrame, model: ModalIndicatorModel) -> DataFrame:
+def one_hot_long(modes: DataFrame, vocabulary: CountVectorizerModel) -> DataFrame:
     """Long form: one row per customer and vocabulary column_name with its 0/1 indicator."""
-    names = model.column_names()
-    pairs = F.array(*[
-        F.struct(F.lit(name).alias("column_name"), col.alias("indicator"))
-        for name, col in zip(names, model.indicator_columns())
-    ])
-    return modes.select("CustomerId", F.explode(pairs).alias("p")).select(
-        "CustomerId", "p.column_name", "p.indicator")
+    rows = modes.select("CustomerId", _own_names().alias("own"), F.explode(names_literal(vocabulary.vocabulary)).alias("column_name"))
+    return rows.select("CustomerId", "column_name", F.array_contains("own", F.col("column_name")).cast("int").alias("indicator"))

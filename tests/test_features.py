@@ -1,6 +1,9 @@
 import pytest
 
 from riskspark import jobs
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel
+
 from riskspark.operators import features, vocabulary
 from riskspark.sql_text import statement
 from tests.compare import assert_same
@@ -51,13 +54,11 @@ def test_exact_text_modes(spark):
 
 def test_vocabulary_saves_and_loads(spark, tmp_path):
     modes = features.modal_categories(transactions(spark, with_midnight(FIXTURE_ROWS)))
-    model = vocabulary.ModalIndicatorEncoder().fit(modes)
-    assert model.column_names() == ["Cat_A", "Channel_app", "Channel_web"]
-    model.write().save(str(tmp_path / "vocab"))
-    loaded = vocabulary.ModalIndicatorModel.load(str(tmp_path / "vocab"))
-    assert loaded.column_names() == model.column_names()
-    wide = {r.CustomerId: (r._ind_0, r._ind_1, r._ind_2) for r in loaded.transform(modes).collect()}
-    assert wide == {"1": (1, 1, 0), "2": (1, 0, 1)}
+    vocabulary.fit_vocabulary(modes).write().save(str(tmp_path / "vocab"))
+    loaded = CountVectorizerModel.load(str(tmp_path / "vocab"))
+    assert loaded.vocabulary == ["Cat_A", "Channel_app", "Channel_web"]
+    encoded = PipelineModel(stages=vocabulary.indicator_stages(loaded)).transform(modes)
+    assert {r.CustomerId: r.indicators.toArray().tolist() for r in encoded.collect()} == {"1": [1, 1, 0], "2": [1, 0, 1]}
 
 
 @pytest.mark.parametrize("name", ["amount_stats", "time_stats", "modal_categories", "customer_features",

@@ -4,7 +4,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from riskspark import jobs
-from riskspark.operators import models, splits
+from riskspark.operators import logistic, models, splits
 
 
 def newton_logistic(X, y, C):
@@ -38,6 +38,30 @@ def test_logistic_matches_summed_loss_optimum(spark, small_dir, C):
         assert got[key] == pytest.approx(p, rel=0.01)
 
 
+@pytest.mark.parametrize("newton_features", [200, 0])
+def test_logistic_converges_where_a_feature_separates_the_classes(spark, monkeypatch, newton_features):
+    """All fits of a grid in shared passes; at the optimum of each, the gradient of its objective vanishes."""
+    monkeypatch.setattr(logistic, "NEWTON_FEATURES", newton_features)
+    draw = np.random.default_rng(1)
+    X = np.hstack([draw.normal(size=(300, 2)) * [1e4, 1] + [2e4, 5], (draw.random((300, 3)) < 0.3) * 1.0])
+    y, fold = (X[:, 0] > 2e4).astype(float), np.arange(300) % 3
+    table = spark.createDataFrame([(x.tolist(), float(v), int(f)) for x, v, f in zip(X, y, fold)], "x array<double>, label double, fold int")
+    problems = [logistic.Problem(C, left_out) for C in (0.01, 0.1, 1, 10) for left_out in (None, 1)]
+    fits = logistic.fit_logistic(table.withColumn("features", array_to_vector("x")), problems)
+    for (C, left_out), model in zip(problems, fits):
+        w, used = np.array(model.getOrDefault(model.coefficients)), fold != left_out
+        margin = X @ w + model.getOrDefault(model.intercept)
+        miss = C * np.where(used, (1 - 2 * y) * np.exp(-np.logaddexp(0, (2 * y - 1) * margin)), 0)
+        scale = C * np.exp(-np.logaddexp(0, np.abs(margin)))[used].sum()
+        assert abs(miss.sum()) < 1e-4 * scale and np.all(np.abs(X.T @ miss + w) < 1e-4 * scale * np.abs(X).max(0))
+
+
+def test_unconverged_logistic_fit_is_an_error(spark):
+    table = spark.createDataFrame([([float(i)], float(i > 5)) for i in range(10)], "x array<double>, label double")
+    with pytest.raises(RuntimeError, match="converged"):
+        logistic.fit_logistic(table.withColumn("features", array_to_vector("x")), [logistic.Problem(1.0)], max_passes=2)
+
+
 def test_candidates_are_numbered_alphabetically_last_fastest():
     boosted = models.candidates("XGBoost")
     assert len(boosted) == 8 and len(models.candidates("RandomForest")) == 6 and len(models.candidates("LogisticRegression")) == 4
