@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SCORE_MIN, SCORE_MAX, SCORE_SPAN = 300, 850, 550
@@ -13,3 +14,14 @@ def credit_score(p: Column) -> Column:
     raw = F.floor(F.lit(float(SCORE_MAX)) - p * F.lit(float(SCORE_SPAN)))
     clamped = F.greatest(F.lit(SCORE_MIN), F.least(F.lit(SCORE_MAX), raw))
     return F.when(p.isNull() | F.isnan(p), F.lit(None).cast("int")).otherwise(clamped.cast("int"))
+
+
+def with_probability(rows: DataFrame, log_odds: Column) -> DataFrame:
+    """``rows`` with the columns of a binary classifier: rawPrediction, probability (vectors over classes 0 and 1) and prediction (p > 0.5)."""
+    m = F.col("_log_odds")
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-m))
+    return rows.select("*", log_odds.alias("_log_odds")).select(
+        *(F.col(f"`{c}`") for c in rows.columns),
+        array_to_vector(F.array(-m, m)).alias("rawPrediction"),
+        array_to_vector(F.array(F.lit(1.0) - p, p)).alias("probability"),
+        (p > 0.5).cast("double").alias("prediction"))

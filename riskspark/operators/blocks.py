@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from riskspark.session import cut_lineage
 
 Arrays = dict[str, np.ndarray]
+WHOLE = ("row", "positions", "bins")
 
 
 def sparse_entries(vector: str) -> list:
@@ -32,11 +33,11 @@ def sparse_entries(vector: str) -> list:
 def to_blocks(rows: DataFrame) -> DataFrame:
     """``rows`` (numbers, and arrays of numbers) packed into blocks; written, so that every pass reads the same blocks.
 
-    An array column ``x`` also gives ``x_row``, the row within the block of each
-    of its values. ``block`` numbers the blocks.
+    Array columns must be equally long within a row; ``row`` then holds the row
+    within the block of each of their values. ``block`` numbers the blocks.
     """
     lists = [f.name for f in rows.schema.fields if f.dataType.typeName() == "array"]
-    names = [*rows.columns, *(f"{name}_row" for name in lists)]
+    names = [*rows.columns, *(["row"] if lists else [])]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -46,7 +47,7 @@ def to_blocks(rows: DataFrame) -> DataFrame:
                 for name in batch.schema.names:
                     column = batch.column(name)
                     packed.append((column.flatten() if name in lists else column).to_numpy(zero_copy_only=False).astype("<f8").tobytes())
-                for name in lists:
+                for name in lists[:1]:
                     sizes = batch.column(name).value_lengths().to_numpy(zero_copy_only=False)
                     packed.append(np.repeat(np.arange(batch.num_rows), sizes).astype("<f8").tobytes())
                 yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), *(pa.array([p], pa.binary()) for p in packed)], names=["block", *names])
@@ -56,10 +57,25 @@ def to_blocks(rows: DataFrame) -> DataFrame:
 
 
 def read_block(batch: pa.RecordBatch, i: int) -> Arrays:
-    """The arrays of one block; those that end in ``positions`` or ``_row`` hold whole numbers."""
+    """The arrays of one block; row numbers, positions and bins are whole numbers."""
     block = {name: np.frombuffer(batch.column(name)[i].as_py(), dtype="<f8") for name in batch.schema.names if name != "block"}
-    return {name: a.astype(np.int64) if name.endswith(("positions", "_row")) else a for name, a in block.items()} | {
-        "block": batch.column("block")[i].as_py()}
+    return {name: a.astype(np.int64) if name in WHOLE else a for name, a in block.items()} | {"block": batch.column("block")[i].as_py()}
+
+
+def map_blocks(blocks: DataFrame, change: Callable[[Arrays], Arrays]) -> DataFrame:
+    """Blocks with the arrays that ``change`` gives for each; written like the first ones."""
+    empty = {name: np.zeros(0, dtype=np.int64 if name in WHOLE else float) for name in blocks.columns}
+    names = [name for name in change(empty) if name != "block"]
+
+    def changed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                block = read_block(batch, i)
+                own = change(block)
+                yield pa.RecordBatch.from_arrays([pa.array([block["block"]], pa.int64()), *(pa.array([own[n].astype("<f8").tobytes()], pa.binary()) for n in names)],
+                                                 names=["block", *names])
+
+    return cut_lineage(blocks.mapInArrow(changed, ", ".join(["block bigint", *(f"`{name}` binary" for name in names)])))
 
 
 def sum_over_blocks(blocks: DataFrame, part: Callable[[Arrays], np.ndarray]) -> np.ndarray:

@@ -18,14 +18,14 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml import Model
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol
+from pyspark.ml.param.shared import HasFeaturesCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskspark.functions.scoring import with_probability
 from riskspark.operators.blocks import Arrays, sparse_entries, sum_over_blocks, to_blocks
 
 #: Most features for which the whole curvature is added up.
@@ -98,7 +98,7 @@ def _sums(trials: list[tuple[np.ndarray, int | None]], mean: np.ndarray, sd: np.
     d, whole = len(mean), len(mean) <= NEWTON_FEATURES
 
     def part(block: Arrays) -> np.ndarray:
-        rows, at, x, n = block["positions_row"], block["positions"], block["entries"], len(block["label"])
+        rows, at, x, n = block["row"], block["positions"], block["entries"], len(block["label"])
         side, found = 2 * block["label"] - 1, []
         if whole:
             z = np.zeros((n, d))
@@ -160,21 +160,6 @@ def fit_logistic(vectors: DataFrame, problems: Sequence[Problem], features: str
                                     featuresCol=features) for fit in fits]
 
 
-class SummedLossLogisticRegression(Estimator, HasFeaturesCol, HasLabelCol, DefaultParamsReadable, DefaultParamsWritable):
-    """One such fit as a pipeline stage."""
-
-    C = Param(Params._dummy(), "C", "weight of the summed log-loss against |w|^2 / 2", TypeConverters.toFloat)
-
-    @keyword_only
-    def __init__(self, C: float = 1.0, featuresCol: str = "features", labelCol: str = "label"):
-        super().__init__()
-        self._setDefault(C=1.0, featuresCol="features", labelCol="label")
-        self._set(**self._input_kwargs)
-
-    def _fit(self, dataset: DataFrame) -> "SummedLossLogisticModel":
-        return fit_logistic(dataset, [Problem(self.getOrDefault(self.C))], self.getFeaturesCol(), self.getLabelCol())[0]
-
-
 class SummedLossLogisticModel(Model, HasFeaturesCol, DefaultParamsReadable, DefaultParamsWritable):
     """Adds rawPrediction, probability (vectors over classes 0 and 1) and prediction (p > 0.5)."""
 
@@ -193,11 +178,4 @@ class SummedLossLogisticModel(Model, HasFeaturesCol, DefaultParamsReadable, Defa
         positions, entries = sparse_entries(self.getFeaturesCol())
         products = F.zip_with(positions, entries, lambda i, x: x * F.get(weights, i))
         margin = F.aggregate(products, F.lit(float(self.getOrDefault(self.intercept))), lambda total, x: total + x)
-        margin_column = f"{self.uid}_margin"
-        m = F.col(margin_column)
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-m))
-        return dataset.select("*", margin.alias(margin_column)).select(
-            *dataset.columns,
-            array_to_vector(F.array(-m, m)).alias("rawPrediction"),
-            array_to_vector(F.array(F.lit(1.0) - p, p)).alias("probability"),
-            (p > 0.5).cast("double").alias("prediction"))
+        return with_probability(dataset, margin)

@@ -1,11 +1,10 @@
 """The three classifier families, their grids, and the cross-validated grid search.
 
-Every fit is an MLlib job over a persisted training table. The grid search
-fits each (candidate, fold) pair on the other folds from a pool of driver
-threads, so small fits share the cluster. All logistic fits share their passes
-over the data, and boosted candidates that differ only in their number of
-rounds share one fit. Each model scores its held-out fold once; all scores are
-then ranked in one pass by ``metrics.roc_auc``.
+Logistic and boosted fits of all candidates and folds share their passes over
+the training table, and boosted candidates that differ only in their number of
+rounds share one fit. Forests are MLlib jobs, run from a pool of driver threads
+so that small fits share the cluster. Each model scores its held-out fold once;
+all scores are then ranked in one pass by ``metrics.roc_auc``.
 """
 
 from __future__ import annotations
@@ -14,21 +13,21 @@ import itertools
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import SparkContext, StorageLevel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
+from pyspark import StorageLevel
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskspark.operators import metrics
-from riskspark.operators.logistic import Problem, SummedLossLogisticRegression, fit_logistic
+from riskspark.operators.boosting import Boosting, fit_boosted
+from riskspark.operators.logistic import Problem, fit_logistic
 from riskspark.session import FITS_AT_ONCE, new_folder
 
 # Deepest tree MLlib grows; an unlimited depth in a grid is fitted at this depth.
 MAX_TREE_DEPTH = 30
 
-# Most labelled rows, about, that a tree model is fitted on: trees of unlimited
+# Most labelled rows, about, that a forest is fitted on: trees of unlimited
 # depth grow with their rows, and a model travels to every scoring task.
 TREE_FIT_ROWS = 1_000_000
 
@@ -60,50 +59,33 @@ def candidates(family: str) -> list[Candidate]:
     return [Candidate(family, i, dict(zip(names, values))) for i, values in enumerate(combos)]
 
 
-def estimator(candidate: Candidate, n_rows: int, seed: int = SEED):
-    """The MLlib estimator of a candidate, for a fit over ``n_rows`` rows.
-
-    Logistic regression minimises C x (summed log-loss) + |w|^2 / 2 on
-    unscaled features by distributed Newton steps; ``n_rows`` only matters
-    to estimators whose objective averages the loss.
-    """
+def _boosting(candidate: Candidate, left_out: int | None = None) -> Boosting:
     p = candidate.params
-    if candidate.family == "LogisticRegression":
-        return SummedLossLogisticRegression(C=float(p["C"]), featuresCol="features", labelCol="label")
-    depth = MAX_TREE_DEPTH if p["max_depth"] is None else int(p["max_depth"])
-    if candidate.family == "RandomForest":
-        return RandomForestClassifier(numTrees=int(p["n_estimators"]), maxDepth=depth, featureSubsetStrategy="sqrt",
-                                      seed=seed, featuresCol="features", labelCol="label")
-    return GBTClassifier(maxIter=int(p["n_estimators"]), maxDepth=depth, stepSize=float(p["learning_rate"]),
-                         seed=seed, featuresCol="features", labelCol="label")
+    return Boosting(float(p["learning_rate"]), int(p["max_depth"]), int(p["n_estimators"]), left_out)
 
 
 def fit(candidate: Candidate, train: DataFrame, n_rows: int | None = None, tree_rows: int = TREE_FIT_ROWS):
-    """Fit a candidate; tree models see a random sample of about ``tree_rows`` rows where there are more."""
+    """Fit a candidate; a forest sees a random sample of about ``tree_rows`` rows where there are more."""
+    if candidate.family == "LogisticRegression":
+        return fit_logistic(train, [Problem(float(candidate.params["C"]))])[0]
+    if candidate.family == "XGBoost":
+        return fit_boosted(train, [_boosting(candidate)])[0]
     n_rows = n_rows if n_rows is not None else train.count()
-    if candidate.family != "LogisticRegression":
-        train = train.sample(min(1.0, tree_rows / max(n_rows, 1)), seed=SEED)
-    return estimator(candidate, n_rows).fit(train)
-
-
-def first_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
-    """The model that boosting gives after its first ``rounds`` rounds; later rounds don't change earlier ones."""
-    jvm = SparkContext._active_spark_context._jvm
-    trees = JavaWrapper._new_java_array(list(model._java_obj.trees())[:rounds],
-                                        jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel)
-    weights = JavaWrapper._new_java_array([float(w) for w in model.treeWeights[:rounds]], jvm.double)
-    return GBTClassificationModel(jvm.org.apache.spark.ml.classification.GBTClassificationModel(
-        f"{model.uid}_{rounds}", trees, weights))
+    depth = MAX_TREE_DEPTH if candidate.params["max_depth"] is None else int(candidate.params["max_depth"])
+    forest = RandomForestClassifier(numTrees=int(candidate.params["n_estimators"]), maxDepth=depth, featureSubsetStrategy="sqrt", seed=SEED,
+                                    featuresCol="features", labelCol="label")
+    return forest.fit(train.sample(min(1.0, tree_rows / max(n_rows, 1)), seed=SEED))
 
 
-def _fitted_together(family: str) -> list[list[Candidate]]:
-    """The candidates of a tree family by the fit that serves them, the one to fit first."""
-    if family != "XGBoost":
-        return [[c] for c in candidates(family)]
-    groups: dict[tuple, list[Candidate]] = {}
-    for c in sorted(candidates(family), key=lambda c: -c.params["n_estimators"]):
-        groups.setdefault((c.params["max_depth"], c.params["learning_rate"]), []).append(c)
-    return list(groups.values())
+def _fit_in_shared_passes(family: str, train: DataFrame, folds: list[int]):
+    """Every candidate of a family that can share passes, with each fold that its model hasn't seen."""
+    if family == "LogisticRegression":
+        fits = [(c, f) for c in candidates(family) for f in folds]
+        return [(c, f, model) for (c, f), model in zip(fits, fit_logistic(train, [Problem(float(c.params["C"]), f) for c, f in fits]))]
+    longest = max(GRIDS[family]["n_estimators"])
+    fits = [(c, f) for c in candidates(family) if c.params["n_estimators"] == longest for f in folds]
+    models = {_boosting(c, f)._replace(rounds=0): model for (c, f), model in zip(fits, fit_boosted(train, [_boosting(c, f) for c, f in fits]))}
+    return [(c, f, models[_boosting(c, f)._replace(rounds=0)].first_rounds(c.params["n_estimators"])) for c in candidates(family) for f in folds]
 
 
 def probabilities(model, rows: DataFrame, keep: list[str]) -> DataFrame:
@@ -124,26 +106,21 @@ def grid_search(train: DataFrame, families: list[str] | None = None, parallelism
     fold_sizes = {r.fold: r.n for r in train.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(fold_sizes.values())
     persisted = [train.where(F.col("fold") != f).persist(StorageLevel.MEMORY_AND_DISK) for f in folds]
-    jobs = [(group, i, f) for fam in families if fam != "LogisticRegression" for group in _fitted_together(fam) for i, f in enumerate(folds)]
+    forests = [(c, i, f) for fam in families if fam == "RandomForest" for c in candidates(fam) for i, f in enumerate(folds)]
     try:
         def score(cand: Candidate, fold: int, model) -> None:
             fit_name = F.lit(f"{cand.family}|{cand.number}|{fold}").alias("_fit")
             probabilities(model, train.where(F.col("fold") == fold), ["label"]).select(fit_name, "label", "probability").write.parquet(
                 f"{scores}/{cand.family}-{cand.number}-{fold}")
 
-        def run(job):
-            if job == "LogisticRegression":
-                fits = [(c, f) for c in candidates(job) for f in folds]
-                for (cand, f), model in zip(fits, fit_logistic(train, [Problem(float(c.params["C"]), f) for c, f in fits])):
-                    score(cand, f, model)
-                return
-            group, i, f = job
-            model = fit(group[0], persisted[i], total - fold_sizes[f])
-            for cand in group:
-                score(cand, f, model if cand is group[0] else first_rounds(model, cand.params["n_estimators"]))
+        def grow(job) -> None:
+            cand, i, f = job
+            score(cand, f, fit(cand, persisted[i], total - fold_sizes[f]))
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            list(pool.map(run, [*(f for f in families if f == "LogisticRegression"), *jobs]))
+            shared = [pool.submit(_fit_in_shared_passes, fam, train, folds) for fam in families if fam != "RandomForest"]
+            list(pool.map(grow, forests))
+            list(pool.map(lambda fitted: score(*fitted), [fitted for own in shared for fitted in own.result()]))
         written = train.sparkSession.read.parquet(*[f"{scores}/{c.family}-{c.number}-{f}" for fam in families for c in candidates(fam) for f in folds])
         per_fold = metrics.roc_auc(written, key="_fit").select(
             F.split("_fit", r"\|")[0].alias("family"), F.split("_fit", r"\|")[1].cast("int").alias("candidate"),

@@ -4,7 +4,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from riskspark import jobs
-from riskspark.operators import logistic, models, splits
+from riskspark.operators import boosting, logistic, models, splits
 
 
 def newton_logistic(X, y, C):
@@ -107,7 +107,7 @@ def test_first_rounds_equal_a_shorter_boosted_fit(spark):
     long, short = (models.fit(models.Candidate("XGBoost", 0, {"learning_rate": 0.1, "max_depth": 3, "n_estimators": n}), table)
                    for n in (6, 3))
     expected = {r.id: r.probability for r in models.probabilities(short, table, ["id"]).collect()}
-    got = {r.id: r.probability for r in models.probabilities(models.first_rounds(long, 3), table, ["id"]).collect()}
+    got = {r.id: r.probability for r in models.probabilities(long.first_rounds(3), table, ["id"]).collect()}
     whole = {r.id: r.probability for r in models.probabilities(long, table, ["id"]).collect()}
     assert got == expected and got != whole
 
@@ -120,3 +120,54 @@ def test_tree_fits_see_a_bounded_number_of_rows(spark):
     fitted = models.fit(candidate, table, tree_rows=200)
     assert fitted.summary.predictions.count() < 400
     assert models.fit(candidate, table).summary.predictions.count() == 2000
+
+
+def plain_boosting(X, y, rate, depth, rounds):
+    """Second-order boosting on single rows, with every value a possible split."""
+    score = np.zeros(len(y))
+    for _ in range(rounds):
+        p = 1 / (1 + np.exp(-score))
+        g, h, value = p - y, p * (1 - p), np.zeros(len(y))
+
+        def grow(rows, level):
+            G, H = g[rows].sum(), h[rows].sum()
+            value[rows] = -G / (H + 1)
+            best = (1e-9, None)
+            for f in range(X.shape[1] if level < depth else 0):
+                levels = np.unique(X[:, f])
+                for cut in (levels[1:] + levels[:-1]) / 2:
+                    left = X[rows, f] < cut
+                    GL, HL = g[rows][left].sum(), h[rows][left].sum()
+                    if min(HL, H - HL) >= 1:
+                        gain = GL ** 2 / (HL + 1) + (G - GL) ** 2 / (H - HL + 1) - G ** 2 / (H + 1)
+                        best = max(best, (gain, rows[left], rows[~left]), key=lambda b: b[0])
+            if best[1] is not None:
+                grow(best[1], level + 1)
+                grow(best[2], level + 1)
+
+        grow(np.arange(len(y)), 0)
+        score = score + rate * value
+    return 1 / (1 + np.exp(-score))
+
+
+def test_boosted_trees_equal_plain_ones(spark):
+    """Fits with different settings and folds share their passes; values below 0, zeros and indicators occur."""
+    draw = np.random.default_rng(8)
+    X = np.column_stack([draw.integers(-9, 9, 240), draw.integers(0, 30, 240) * 0.5, draw.random(240) < 0.3, draw.random(240) < 0.05, np.zeros(240)]).astype(float)
+    y, fold = ((X[:, 0] * X[:, 1] + 20 * X[:, 2] + 9 * draw.normal(size=240)) > 5).astype(float), np.arange(240) % 3
+    table = spark.createDataFrame([(i, x.tolist(), float(v), int(f)) for i, (x, v, f) in enumerate(zip(X, y, fold))],
+                                  "id int, x array<double>, label double, fold int").withColumn("features", array_to_vector("x"))
+    fits = [boosting.Boosting(0.1, 3, 6), boosting.Boosting(0.3, 2, 5, 1), boosting.Boosting(0.3, 4, 3)]
+    for setting, model in zip(fits, boosting.fit_boosted(table, fits)):
+        used = fold != setting.left_out
+        got = {r.id: r.probability for r in models.probabilities(model, table, ["id"]).collect()}
+        expected = plain_boosting(X[used], y[used], setting.learning_rate, setting.max_depth, setting.rounds)
+        assert np.allclose([got[i] for i in np.flatnonzero(used)], expected, atol=1e-9)
+
+
+def test_bins_hold_about_equally_many_values():
+    draw = np.random.default_rng(6)
+    values = draw.lognormal(size=5000)
+    bins = boosting.cut_bins(np.zeros(5000, dtype=int), values, 5000, 2)
+    found = np.bincount(bins.of(np.zeros(5000, dtype=int), values))
+    assert len(found) == boosting.MAX_BINS and found.max() - found.min() <= 1 and bins.first.tolist() == [0, 64, 65]
