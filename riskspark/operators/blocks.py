@@ -7,13 +7,12 @@ pass ends in one vector of sums, added up by Spark.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +20,8 @@ from riskspark.session import cut_lineage
 
 Arrays = dict[str, np.ndarray]
 WHOLE = ("row", "positions", "bins")
+#: Most tasks whose sums go straight to the driver.
+DIRECT_SUMS = 32
 
 
 def sparse_entries(vector: str) -> list:
@@ -31,7 +32,7 @@ def sparse_entries(vector: str) -> list:
 
 
 def to_blocks(rows: DataFrame) -> DataFrame:
-    """``rows`` (numbers, and arrays of numbers) packed into blocks; written, so that every pass reads the same blocks.
+    """``rows`` (numbers, and arrays of numbers) packed into blocks, spread over all cores and written, so that every pass reads the same.
 
     Array columns must be equally long within a row; ``row`` then holds the row
     within the block of each of their values. ``block`` numbers the blocks.
@@ -53,7 +54,8 @@ def to_blocks(rows: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), *(pa.array([p], pa.binary()) for p in packed)], names=["block", *names])
                 number += 1
 
-    return cut_lineage(rows.mapInArrow(pack, ", ".join(["block bigint", *(f"`{name}` binary" for name in names)])))
+    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return cut_lineage(spread.mapInArrow(pack, ", ".join(["block bigint", *(f"`{name}` binary" for name in names)])))
 
 
 def read_block(batch: pa.RecordBatch, i: int) -> Arrays:
@@ -78,16 +80,28 @@ def map_blocks(blocks: DataFrame, change: Callable[[Arrays], Arrays]) -> DataFra
     return cut_lineage(blocks.mapInArrow(changed, ", ".join(["block bigint", *(f"`{name}` binary" for name in names)])))
 
 
+def _summed(vectors: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    total = None
+    for own in vectors:
+        total = own if total is None else total + own
+    if total is not None:
+        yield pa.RecordBatch.from_arrays([pa.array([total.astype("<f8").tobytes()], pa.binary())], names=["sums"])
+
+
 def sum_over_blocks(blocks: DataFrame, part: Callable[[Arrays], np.ndarray]) -> np.ndarray:
-    """The sum over all blocks of what ``part`` gives for each: a vector of fixed length; empty without blocks."""
+    """The sum over all blocks of what ``part`` gives for each: a vector of fixed length; empty without blocks.
+
+    Each task adds up its own blocks. With many tasks, about the square root of
+    their number add up those sums before the last few reach the driver.
+    """
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            for i in range(batch.num_rows):
-                own = part(read_block(batch, i))
-                total = own if total is None else total + own
-        if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([total.tolist()], pa.list_(pa.float64()))], names=["sums"])
+        return _summed(part(read_block(batch, i)) for batch in batches for i in range(batch.num_rows))
+
+    def combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _summed(np.frombuffer(own.as_py(), dtype="<f8") for batch in batches for own in batch.column(0))
 
-    sums = blocks.mapInArrow(partial, "sums array<double>").select(Summarizer.metrics("sum").summary(array_to_vector("sums")).alias("m")).first()
-    return sums.m.sum.toArray() if sums and sums.m else np.zeros(0)
+    sums, tasks = blocks.mapInArrow(partial, "sums binary"), blocks.sparkSession.sparkContext.defaultParallelism
+    if tasks > DIRECT_SUMS:
+        sums = sums.repartition(math.isqrt(tasks)).mapInArrow(combined, "sums binary")
+    found = [np.frombuffer(r.sums, dtype="<f8") for r in sums.collect()]
+    return np.sum(found, axis=0) if found else np.zeros(0)
