@@ -86,7 +86,7 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     sample = stored(
         labelled.where("text IS NOT NULL AND toxic IS NOT NULL").select(F.col("text"), F.col("toxic").cast("int").alias("toxic"))
         .orderBy(F.xxhash64("text"), "toxic").limit(TRAINING_DOCS).repartition(TRAINING_TASKS)
-        .withColumns({"found": F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)")), "row": F.monotonically_increasing_id()}), "toxicity-sample")
+        .withColumn("found", F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))), "toxicity-sample")
     n, n_toxic = sample.agg(F.count("*"), F.sum("toxic")).first()
     if not n or n_toxic in (0, n):
         return ToxicityModel({}, {}, 20.0 if n_toxic else -20.0, 0.0)
@@ -103,9 +103,10 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     rated = (words.join(stems, "stem").withColumn("word_rate", rate(F.col("toxic"), F.col("docs"), F.col("stem_rate")))
              .withColumn("value", gated(difference(F.col("word_rate")))))
     known = (rated.where("value <> 0 OR stem_value <> 0").select("word", "value", "stem", "stem_value").collect())
-    following = F.transform(F.slice("found", 2, F.greatest(F.size("found"), F.lit(1))), lambda word, i: F.struct(F.get("found", i).alias("before"), word.alias("word")))
+    following = F.transform(F.slice("found", 2, F.greatest(F.size("found"), F.lit(1))), lambda word, i: F.concat(F.get("found", i), F.lit(" "), word))
     pairs: dict[str, dict[str, float]] = {}
-    for r in (sample.select("row", "toxic", F.inline(following)).distinct().groupBy("before", "word").agg(F.sum("toxic").alias("pair_toxic"), F.count("*").alias("pair_docs"))
+    for r in (sample.select("toxic", F.explode(F.array_distinct(following)).alias("pair")).groupBy("pair").agg(F.sum("toxic").alias("pair_toxic"), F.count("*").alias("pair_docs"))
+              .withColumns({"before": F.substring_index("pair", " ", 1), "word": F.substring_index("pair", " ", -1)})
               .join(rated.select("word", "word_rate"), "word")
               .withColumn("pair_value", difference(rate(F.col("pair_toxic"), F.col("pair_docs"), F.col("word_rate"))))
               .where(F.abs(F.col("pair_value") - difference(F.col("word_rate"))) >= MIN_DIFFERENCE).select("word", "before", "pair_value").collect()):
