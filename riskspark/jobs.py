@@ -418,19 +418,26 @@ def _stream_glob(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parque[t]"
 
 
-def rfm_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the RFM stream over the transaction files until all have arrived; return the current table."""
-    base = new_folder(spark, "rfm-stream")
+def rfm_stream(spark: SparkSession, folder: str, stream_dir: str | None = None) -> DataFrame:
+    """Run the RFM stream over the transaction files until all have arrived; return the current table.
+
+    ``stream_dir`` holds sink and checkpoint. A run with the folder of an earlier
+    one goes on where that stopped; by default each run starts anew.
+    """
+    base = stream_dir or new_folder(spark, "rfm-stream")
     query = rfm_streaming.start_rfm_stream(spark, _stream_glob(folder, "transactions"), f"{base}/sink",
                                            f"{base}/checkpoint")
     query.awaitTermination()
     return rfm_streaming.current_rfm(spark, f"{base}/sink")
 
 
-def score_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Score the request files as a stream with the registered champion; return the sink's rows."""
+def score_stream(spark: SparkSession, folder: str, stream_dir: str | None = None) -> DataFrame:
+    """Score the request files as a stream with the registered champion; return the sink's rows.
+
+    ``stream_dir`` is used as in ``rfm_stream``.
+    """
     model, _ = _champion(spark, folder)
-    base = new_folder(spark, "score-stream")
+    base = stream_dir or new_folder(spark, "score-stream")
     query = score_streaming.start_score_stream(spark, model, _stream_glob(folder, "feature_requests"),
                                                f"{base}/sink", f"{base}/checkpoint")
     query.awaitTermination()

@@ -111,10 +111,16 @@ def test_auc_of_scores_crowded_near_zero(spark):
 def test_feature_names_may_hold_any_character(spark):
     import json
     from riskspark.functions.records import validate
+    from riskspark.operators.vocabulary import names_literal
     names = ["men's", 'a"b', "a.b", "[0]", "$", "back\\slash"]
     df = spark.createDataFrame([(json.dumps({"features": {n: i for i, n in enumerate(names)}}),)], "body string")
-    row = validate(df, "body", names, [], {n: f"c{i}" for i, n in enumerate(names)}).first()
-    assert row.error is None and [row[f"c{i}"] for i in range(len(names))] == [0, 1, 2, 3, 4, 5]
+    assert validate(df, "body", names, names_literal([])).first()[1:-1] == (None, 0, 1, 2, 3, 4, 5)
+    row = validate(df, "body", [], names_literal(names)).first()
+    assert row.error is None and row.indicators == [0, 1, 2, 3, 4, 5]
+
+
+def test_a_claimed_version_is_not_given_again(spark, tmp_path):
+    assert [run_store.claim_version(spark, str(tmp_path), "model", 3) for _ in range(3)] == [3, 4, 5]
 
 
 def test_drift_counts_requests_outside_the_baseline_range(spark):

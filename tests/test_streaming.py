@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from riskspark import jobs
 from riskspark.operators import rfm
 from riskspark.sources.tables import read_table
 from riskspark.streaming import rfm_stream
@@ -40,3 +41,10 @@ def test_rfm_stream_equals_batch_across_restart(spark, small_dir, tmp_path):
     rfm_stream.start_rfm_stream(spark, str(source), sink, checkpoint).awaitTermination()
     streamed = rfm_stream.current_rfm(spark, sink)
     assert spark_rows(streamed) == spark_rows(rfm.rfm_table(raw))
+
+
+def test_stream_job_goes_on_in_its_folder(spark, small_dir, tmp_path):
+    """A second run over the same files finds them processed, and counts nothing twice."""
+    first = spark_rows(jobs.rfm_stream(spark, small_dir, str(tmp_path / "stream")))
+    assert spark_rows(jobs.rfm_stream(spark, small_dir, str(tmp_path / "stream"))) == first
+    assert [name for name in os.listdir(tmp_path / "stream" / "sink") if name.startswith("batch_id=")] == ["batch_id=0"]
