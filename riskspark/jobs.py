@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from riskspark.functions.timestamps import parse_start_time, time_parts as utc_time_parts
 from riskspark.functions.scoring import credit_score as score_of
 from riskspark.operators import binning, drift, explanations, features, metrics, migration, models, rfm, runs, segments, splits, vocabulary
-from riskspark.plans import backtest, leaderboard, scorecard as scorecards, scoring, training_data
+from riskspark.plans import backtest, leaderboard, outcomes as loan_outcomes, scorecard as scorecards, scoring, training_data
 from riskspark.streaming import rfm_stream as rfm_streaming, score_stream as score_streaming
 from riskspark.session import cut_lineage, new_folder, shared_dir
 from riskspark.sources import run_store, transactions as tx_source
@@ -179,6 +179,17 @@ def proxy_backtest(spark: SparkSession, folder: str, as_of: dt.date | None = Non
     return backtest.backtest(_transactions(spark, folder), outcomes, as_of or backtest.middle_period(outcomes))
 
 
+def proxy_bias(spark: SparkSession, folder: str) -> DataFrame:
+    """Per modal category and channel: how often the fixed-centre label misjudges borrowers."""
+    labelled = training_data.labelled_with_default_centres(_transactions(spark, folder))
+    return loan_outcomes.proxy_bias(labelled, read_table(spark, folder, "loan_outcomes"))
+
+
+def score_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and credit score: borrowers accepted from that score on, their defaults, and good borrowers rejected."""
+    return loan_outcomes.score_cutoffs(read_table(spark, folder, "scored_holdout"), read_table(spark, folder, "loan_outcomes"))
+
+
 def features_join_target(spark: SparkSession, folder: str) -> DataFrame:
     """Customer features beside the fixed-centre high-risk label."""
     labelled = training_data.labelled_with_default_centres(_transactions(spark, folder))
@@ -327,7 +338,7 @@ def grid_search(spark: SparkSession, folder: str) -> DataFrame:
 def model_store(spark: SparkSession, folder: str) -> str:
     """The model store of one input folder, where later sessions find it again."""
     digest = hashlib.md5(table_path(folder, "transactions").encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/model-store/{digest}"
+    return f"{shared_dir(spark)}/registered-models/{digest}"
 
 
 def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:

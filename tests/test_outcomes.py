@@ -57,3 +57,28 @@ def test_backtest_judges_later_months_only(spark, small_dir):
     assert rows and min(r.period for r in rows) >= as_of
     most = {r.period: r["count"] for r in outcomes.select("CustomerId", "period").distinct().groupBy("period").count().collect()}
     assert all(r.n_defaulted <= r.n_observed <= most[r.period] for r in rows)
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_cutoffs_match_sql(spark, name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    assert_same(jobs.score_cutoffs(spark, folder), folder, statement("score_cutoffs"))
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_bias_against_counts_by_hand(spark, name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    flagged = {r.CustomerId: r.is_high_risk for r in jobs.high_risk_flag(spark, folder).collect()}
+    outcome = {}
+    for r in spark.read.parquet(f"{folder}/loan_outcomes.parquet").collect():
+        if r.defaulted is not None and r.CustomerId in flagged:
+            outcome[r.CustomerId] = max(r.defaulted, outcome.get(r.CustomerId, 0))
+    groups = {}
+    for r in jobs.modal_categories(spark, folder).collect():
+        if r.CustomerId in outcome:
+            for key in (("category", r.modal_category), ("channel", r.modal_channel)):
+                groups.setdefault(key, {0: [], 1: []})[outcome[r.CustomerId]].append(flagged[r.CustomerId])
+    share = lambda hits, flag: sum(h == flag for h in hits) / len(hits) if hits else None
+    expected = {key: (len(own[0]), len(own[1]), share(own[0], 1), share(own[1], 0)) for key, own in groups.items()}
+    got = {(r.attribute, r.value): tuple(r)[2:] for r in jobs.proxy_bias(spark, folder).collect()}
+    assert got.keys() == expected.keys() and all(got[key] == pytest.approx(expected[key]) for key in got)
