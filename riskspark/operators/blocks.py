@@ -64,8 +64,8 @@ def read_block(batch: pa.RecordBatch, i: int) -> Arrays:
     return {name: a.astype(np.int64) if name in WHOLE else a for name, a in block.items()} | {"block": batch.column("block")[i].as_py()}
 
 
-def map_blocks(blocks: DataFrame, change: Callable[[Arrays], Arrays]) -> DataFrame:
-    """Blocks with the arrays that ``change`` gives for each; written like the first ones."""
+def map_blocks(blocks: DataFrame, change: Callable[[Arrays], Arrays], written: bool = True) -> DataFrame:
+    """Blocks with the arrays that ``change`` gives for each; written like the first ones, unless ``written`` is false."""
     empty = {name: np.zeros(0, dtype=np.int64 if name in WHOLE else float) for name in blocks.columns}
     names = [name for name in change(empty) if name != "block"]
 
@@ -77,7 +77,8 @@ def map_blocks(blocks: DataFrame, change: Callable[[Arrays], Arrays]) -> DataFra
                 yield pa.RecordBatch.from_arrays([pa.array([block["block"]], pa.int64()), *(pa.array([own[n].astype("<f8").tobytes()], pa.binary()) for n in names)],
                                                  names=["block", *names])
 
-    return cut_lineage(blocks.mapInArrow(changed, ", ".join(["block bigint", *(f"`{name}` binary" for name in names)])))
+    mapped = blocks.mapInArrow(changed, ", ".join(["block bigint", *(f"`{name}` binary" for name in names)]))
+    return cut_lineage(mapped) if written else mapped
 
 
 def _summed(vectors: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:

@@ -32,8 +32,8 @@ from riskspark.operators.blocks import Arrays, map_blocks, sparse_entries, sum_o
 MAX_BINS, BIN_ROWS = 64, 100_000
 #: Weight of the squared leaf values, and the least curvature in a leaf.
 L2, MIN_CURVATURE = 1.0, 1.0
-#: Rounds after which the rows' scores so far are written; until then, each pass applies the newest trees again.
-ROUNDS_PENDING = 4
+#: Rounds after which the rows' scores are written. Those of the rounds between are kept by the executors.
+WRITTEN_ROUNDS = 10
 SEED = 42
 
 
@@ -126,22 +126,15 @@ class Tree:
         self.open = [] if last else grown
 
 
-def _scores(block: Arrays, i: int, fits: int, pending: list[list[Tree | None]], rate: float) -> np.ndarray:
-    score = block["scores"].reshape(-1, fits)[:, i]
-    for trees in pending:
-        if trees[i] is not None:
-            score = score + rate * trees[i].value[trees[i].leaves(block["bins"], block["row"], len(score))]
-    return score
-
-
-def _histograms(fits: Sequence[Boosting], pending: list[list[Tree | None]], trees: list[Tree | None], n_bins: int):
+def _histograms(fits: Sequence[Boosting], trees: list[Tree | None], n_bins: int):
     """For a block: each growing tree's G and H by open node and bin, with the node's total behind its bins."""
     def part(block: Arrays) -> np.ndarray:
         row, bins, label, found = block["row"], block["bins"], block["label"], []
+        scores = block["scores"].reshape(-1, len(fits))
         for i, (fit, tree) in enumerate(zip(fits, trees)):
             if tree is None or not tree.open:
                 continue
-            p = 1 / (1 + np.exp(-_scores(block, i, len(fits), pending, fit.learning_rate)))
+            p = 1 / (1 + np.exp(-scores[:, i]))
             used = 1.0 if fit.left_out is None else block["fold"] != fit.left_out
             place = np.full(len(tree.feature), len(tree.open))
             place[tree.open] = np.arange(len(tree.open))
@@ -156,6 +149,18 @@ def _histograms(fits: Sequence[Boosting], pending: list[list[Tree | None]], tree
     return part
 
 
+def _add_trees(fits: Sequence[Boosting], trees: list[Tree | None]):
+    """For a block: the rows' scores with the newest tree of each fit."""
+    def change(block: Arrays) -> Arrays:
+        scores = block["scores"].reshape(-1, len(fits)).copy()
+        for i, (fit, tree) in enumerate(zip(fits, trees)):
+            if tree is not None:
+                scores[:, i] += fit.learning_rate * tree.value[tree.leaves(block["bins"], block["row"], len(scores))]
+        return block | {"scores": scores.ravel()}
+
+    return change
+
+
 def fit_boosted(vectors: DataFrame, fits: Sequence[Boosting], features: str = "features", label: str = "label") -> list["BoostedTreesModel"]:
     """The model of each fit, all grown in the same passes over ``vectors`` (with a column ``fold`` where a fit leaves one out)."""
     d = (vectors.select(F.unwrap_udt(features).alias("v")).select(F.coalesce("v.size", F.size("v.values")).alias("d")).first() or [0])[0]
@@ -175,29 +180,24 @@ def fit_boosted(vectors: DataFrame, fits: Sequence[Boosting], features: str = "f
 
     blocks = map_blocks(raw, binned).persist()
     grown: list[list[Tree]] = [[] for _ in fits]
-    pending: list[list[Tree | None]] = []
+    earlier = raw
     for number in range(max(f.rounds for f in fits)):
         trees = [Tree(f.max_depth) if number < f.rounds else None for f in fits]
         for level in range(max(f.max_depth for f in fits)):
             growing = [(f, t) for f, t in zip(fits, trees) if t is not None and t.open]
             if not growing:
                 break
-            sums, at = sum_over_blocks(blocks, _histograms(fits, pending, trees, n_bins)), 0
+            sums, at = sum_over_blocks(blocks, _histograms(fits, trees, n_bins)), 0
             for fit, tree in growing:
                 size = len(tree.open) * 2 * (n_bins + 1)
                 tree.grow(sums[at:at + size].reshape(len(tree.open), 2, -1), bins, level + 1 == fit.max_depth)
                 at += size
         for own, tree in zip(grown, trees):
             own += [tree] if tree is not None else []
-        pending = [*pending, trees]
-        if len(pending) == ROUNDS_PENDING:
-            def scored(block: Arrays) -> Arrays:
-                scores = [_scores(block, i, len(fits), pending, f.learning_rate) for i, f in enumerate(fits)]
-                return block | {"scores": np.stack(scores, axis=1).ravel()}
-
-            earlier, blocks = blocks, map_blocks(blocks, scored).persist()
-            earlier.unpersist()
-            pending = []
+        # The blocks before these have been read for the last time.
+        earlier.unpersist()
+        earlier, blocks = blocks, map_blocks(blocks, _add_trees(fits, trees), number % WRITTEN_ROUNDS == WRITTEN_ROUNDS - 1).persist()
+    earlier.unpersist()
     blocks.unpersist()
     return [BoostedTreesModel(featuresCol=features, trees=json.dumps([
         {"feature": t.feature.tolist(), "value": (f.learning_rate * t.value).tolist(),
