@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from riskspark.llm.components import connected_components
-from riskspark.llm.storage import stored
+from riskspark.llm.storage import stored, unused_name
 
 #: Seed of the shingle hash.
 SEED = 42
@@ -138,6 +138,6 @@ def drop_near_copies(docs: DataFrame, shingle_words: int, max_bits: int) -> Data
     Of rows that repeat this id one stays, and one of those without an id if a group has no other.
     """
     kept = near_copy_groups(docs, shingle_words, max_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    number = F.coalesce(F.col("doc_id").cast("string"), F.lit("none")).alias("kept_id")
-    return (docs.select("*", number).join(kept.select(number).distinct(), "kept_id", "left_semi")
-            .dropDuplicates(["kept_id"]).select(*docs.columns))
+    name = unused_name(docs, "kept_id")
+    number = F.coalesce(F.col("doc_id").cast("string"), F.lit("none")).alias(name)
+    return docs.select("*", number).join(kept.select(number).distinct(), name, "left_semi").dropDuplicates([name]).drop(name)

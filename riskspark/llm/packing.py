@@ -17,7 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from riskspark.llm.storage import stored
+from riskspark.llm.storage import stored, unused_name
 from riskspark.llm.text_encoder import encoder
 
 #: Pieces packed together in one group.
@@ -125,7 +125,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     columns are kept, and those named like a result are replaced. Sequences
     are filled from offset 0 without gaps. Equal rows are packed one by one.
     """
-    kept = stored(pieces.drop("sequence_id", "offset").withColumn("piece_key", F.monotonically_increasing_id()), "pieces")
+    name = unused_name(pieces, "piece_key")
+    kept = stored(pieces.drop("sequence_id", "offset").withColumn(name, F.monotonically_increasing_id()), "pieces")
     groups = 1 + kept.count() // GROUP_PIECES
 
     def place(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
@@ -133,6 +134,6 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         sequences, offsets = best_fit_decreasing(group["length"].to_numpy(), capacity)
         return pd.DataFrame({"piece_key": group["piece_key"], "sequence_id": (int(key[0]) << 32) + sequences, "offset": offsets})
 
-    placed = (kept.select("piece_key", "length", F.pmod(F.xxhash64("piece_key"), F.lit(groups)).alias("group"))
+    placed = (kept.select(F.col(name).alias("piece_key"), "length", F.pmod(F.xxhash64(name), F.lit(groups)).alias("group"))
               .groupBy("group").applyInPandas(place, "piece_key bigint, sequence_id bigint, offset bigint"))
-    return kept.join(placed, "piece_key").drop("piece_key")
+    return kept.join(placed.withColumnRenamed("piece_key", name), name).drop(name)

@@ -166,8 +166,9 @@ def judge_documents(docs: DataFrame) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, with all their columns, and without boilerplate lines in ``text``."""
-    verdicts = judge_documents(docs).where("kept").select(F.col("doc_id").alias("judged_id"), F.col("text_hash").alias("judged_text"), "removed_lines")
-    same = F.col("doc_id").eqNullSafe(F.col("judged_id")) & (F.xxhash64("text") == F.col("judged_text"))
-    left = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("removed_lines", i)), "\n")
-    return (docs.join(verdicts, same)
-            .withColumn("text", F.when(F.size("removed_lines") > 0, left).otherwise(F.col("text"))).select(*docs.columns))
+    verdicts = judge_documents(docs).where("kept").select("doc_id", "text_hash", "removed_lines").alias("verdict")
+    same = F.col("docs.doc_id").eqNullSafe(F.col("verdict.doc_id")) & (F.xxhash64("docs.text") == F.col("verdict.text_hash"))
+    removed = F.col("verdict.removed_lines")
+    left = F.array_join(F.filter(F.split("docs.text", "\n", -1), lambda _, i: ~F.array_contains(removed, i)), "\n")
+    text = F.when(F.size(removed) > 0, left).otherwise(F.col("docs.text")).alias("text")
+    return docs.alias("docs").join(verdicts, same).select(*(text if n == "text" else F.col(f"docs.`{n}`") for n in docs.columns))

@@ -42,23 +42,27 @@ SCAN_BYTES = 1 << 22
 _MIX = [np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0xD6E8FEB86659FD93)]
 
 
+def _least_hashes(part: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each piece of ANCHOR bytes, and for each string of LENGTH bytes the place of its smallest."""
+    n = len(part) - ANCHOR + 1
+    eight = np.lib.stride_tricks.sliding_window_view(np.frombuffer(part, dtype=np.uint8), 8).copy().view("<u8").ravel()
+    h = eight[:n] * _MIX[0]
+    h = (h ^ (h >> np.uint64(31)) ^ eight[ANCHOR - 8:ANCHOR - 8 + n]) * _MIX[1]
+    h = (h ^ (h >> np.uint64(32))) * _MIX[2]
+    least = (h & ~np.uint64(0xFFFFFF)) | np.arange(n, dtype=np.uint64)
+    window, width = LENGTH - ANCHOR + 1, 1
+    while 2 * width <= window:
+        least, width = np.minimum(least[:-width], least[width:]), 2 * width
+    if width < window:
+        least = np.minimum(least[:width - window], least[window - width:])
+    return h, (least & np.uint64(0xFFFFFF)).astype(np.int64)
+
+
 def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The anchors of all strings of LENGTH bytes: their hashes, and the segments (start, end) covered by each one's strings."""
     hashes, starts, ends = [], [], []
     for offset in range(0, max(0, len(text) - LENGTH + 1), SCAN_BYTES):
-        part = text[offset:offset + SCAN_BYTES + LENGTH - 1]
-        n = len(part) - ANCHOR + 1
-        eight = np.lib.stride_tricks.sliding_window_view(np.frombuffer(part, dtype=np.uint8), 8).copy().view("<u8").ravel()
-        h = eight[:n] * _MIX[0]
-        h = (h ^ (h >> np.uint64(31)) ^ eight[ANCHOR - 8:ANCHOR - 8 + n]) * _MIX[1]
-        h = (h ^ (h >> np.uint64(32))) * _MIX[2]
-        least = (h & ~np.uint64(0xFFFFFF)) | np.arange(n, dtype=np.uint64)
-        window, width = LENGTH - ANCHOR + 1, 1
-        while 2 * width <= window:
-            least, width = np.minimum(least[:-width], least[width:]), 2 * width
-        if width < window:
-            least = np.minimum(least[:width - window], least[window - width:])
-        at = (least & np.uint64(0xFFFFFF)).astype(np.int64)
+        h, at = _least_hashes(text[offset:offset + SCAN_BYTES + LENGTH - 1])
         first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
         hashes.append(h[at[first]] * _MIX[0])  # the least hashes start with zeros; spread them over all buckets
         starts.append(first + offset)
@@ -135,19 +139,52 @@ def _segments(buckets: int):
 _MARK = np.dtype([("anchor", "<u8"), ("segment", "<u8"), ("start", "<u2"), ("size", "<u2"), ("least", "<i8")])
 
 
-def _batches(variants: dict[int, set[bytes]]) -> Iterator[list[bytes]]:
-    """The segments of anchors that have several, anchor by anchor, in batches that keep suffix arrays small."""
-    batch: set[bytes] = set()
+def _held_parts(segments: list[bytes], anchor: bytes, low: int = 0, high: int = LENGTH - ANCHOR) -> Iterator[dict[bytes, list[tuple[bytes, int]]]]:
+    """Parts of the segments around one frequent anchor, in groups that fit into a suffix array, each part with its segments and places there.
+
+    A group covers the strings that start ``low`` to ``high`` bytes before the
+    anchor. Equal ones have the bytes in common that all of these hold, so
+    segments are grouped by those. Half the range leaves shorter parts with more in
+    common, down to single strings, which are alike within their group.
+    """
+    groups: dict[bytes, dict[bytes, list[tuple[bytes, int]]]] = defaultdict(lambda: defaultdict(list))
+    for segment in segments:
+        at = segment.find(anchor)
+        start, end = max(0, at - high), min(len(segment), at - low + LENGTH)
+        if end - start >= LENGTH:
+            groups[segment[at - low:at - high + LENGTH]][segment[start:end]].append((segment, start))
+    for parts in groups.values():
+        if sum(map(len, parts)) <= ARRAY_BYTES:
+            yield parts
+        else:
+            own, middle = [segment for held in parts.values() for segment, _ in held], (low + high) // 2
+            yield from _held_parts(own, anchor, low, middle)
+            yield from _held_parts(own, anchor, middle + 1, high)
+
+
+def _batches(variants: dict[int, set[bytes]]) -> Iterator[dict[bytes, list[tuple[bytes, int]]]]:
+    """The segments of anchors that have several, or parts of them, in batches that keep suffix arrays small."""
+    batch: dict[bytes, list[tuple[bytes, int]]] = defaultdict(list)
     size = 0
     for own in variants.values():
-        if len(own) > 1:
-            batch |= own
-            size += sum(map(len, own))
+        if len(own) < 2:
+            continue
+        if sum(map(len, own)) <= ARRAY_BYTES:
+            groups = iter([{segment: [(segment, 0)] for segment in own}])
+        else:
+            first = next(iter(own))
+            at = int(_least_hashes(first)[1][0])
+            groups = _held_parts(list(own), first[at:at + ANCHOR])
+        for parts in groups:
+            if sum(map(len, parts.values())) > 1:
+                for part, held in parts.items():
+                    batch[part] += held
+                    size += len(part)
             if size >= ARRAY_BYTES:
-                yield sorted(batch)
-                batch, size = set(), 0
+                yield batch
+                batch, size = defaultdict(list), 0
     if batch:
-        yield sorted(batch)
+        yield batch
 
 
 def _marks(bucket: pd.DataFrame) -> pd.DataFrame:
@@ -165,14 +202,20 @@ def _marks(bucket: pd.DataFrame) -> pd.DataFrame:
             least[segment] = min(low, least.get(segment, low))
             variants[anchor].add(segment)
     parts: dict[bytes, list[tuple[int, int, int]]] = defaultdict(list)
-    for differing in _batches(variants):
-        array, low = SuffixArray(differing, LENGTH), np.array([least[s] for s in differing])
+    for batch in _batches(variants):
+        differing = sorted(batch)
+        array, low = SuffixArray(differing, LENGTH), np.array([min(least[s] for s, _ in batch[part]) for part in differing])
+        for part, first in zip(differing, low.tolist()):
+            if len(batch[part]) > 1:
+                for segment, offset in batch[part]:
+                    parts[segment].append((offset, len(part), first))
         for size, at in array.maximal_repeats(LENGTH):
             texts = array.text_of[at]
             first = int(low[texts].min())
             later = low[texts] > first
             for text, start in zip(texts[later].tolist(), at[later].tolist()):
-                parts[differing[text]].append((start - int(array.starts[text]), size, first))
+                for segment, offset in batch[differing[text]]:
+                    parts[segment].append((offset + start - int(array.starts[text]), size, first))
     rows = []
     for block, keys, own, highs in blocks:
         marks = [(anchor, xxhash.xxh64_intdigest(s), start, size, first) for anchor, s, high in zip(keys, own, highs)
@@ -239,8 +282,7 @@ def cut_texts(docs: DataFrame) -> DataFrame:
 
     cut = (remove_repeats(docs).where("n_bytes = 0 OR octet_length(kept) > 0")
            .select(F.col("doc_id").alias("cut_id"), decoded("kept").alias("cut_text")))
-    others = docs.drop("text").dropDuplicates(["doc_id"])
-    joined = cut.join(others, cut["cut_id"].eqNullSafe(others["doc_id"])).withColumn("text", F.col("cut_text"))
-    if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return joined.select(*docs.columns)
+    others = docs.drop("text").dropDuplicates(["doc_id"]).alias("others")
+    joined = cut.alias("cut").join(others, F.col("cut.cut_id").eqNullSafe(F.col("others.doc_id")))
+    new = {"text": F.col("cut.cut_text"), "n_chars": F.length("cut.cut_text")}
+    return joined.select(*(new[n].cast(docs.schema[n].dataType).alias(n) if n in new else F.col(f"others.`{n}`") for n in docs.columns))

@@ -7,6 +7,14 @@ from pyspark.sql import DataFrame
 from riskspark.session import new_folder
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, or one like it that no column of ``df`` has."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as a table in the shared work folder and read back.
 

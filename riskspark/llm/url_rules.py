@@ -119,6 +119,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     decided = (hits.join(F.broadcast(exact) if shape.chars <= BROADCAST_CHARS else exact, "rule")
                .groupBy("host", "path")
                .agg(F.max(F.struct(F.length("rule").alias("chars"), "rule", "verdict")).alias("best")))
-    return (pages.join(decided, ["host", "path"], "left")
-            .withColumns({"rule": F.col("best.rule"), "verdict": F.coalesce("best.verdict", F.lit(default))})
-            .drop("best"))
+    same = (F.col("page.host") == F.col("decided.host")) & (F.col("page.path") == F.col("decided.path"))
+    return pages.alias("page").join(decided.alias("decided"), same, "left").select(
+        "page.*", F.col("decided.best.rule").alias("rule"), F.coalesce("decided.best.verdict", F.lit(default)).alias("verdict"))
