@@ -190,6 +190,16 @@ def score_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
     return loan_outcomes.score_cutoffs(read_table(spark, folder, "scored_holdout"), read_table(spark, folder, "loan_outcomes"))
 
 
+def default_training_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Per borrower and settled month: behaviour before the month, and whether the borrower defaulted in it."""
+    return loan_outcomes.default_training_table(_transactions(spark, folder), read_table(spark, folder, "loan_outcomes"))
+
+
+def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and predicted probability: the rate of observed defaults that it stands for."""
+    return loan_outcomes.score_calibration(read_table(spark, folder, "scored_holdout"), read_table(spark, folder, "loan_outcomes"))
+
+
 def features_join_target(spark: SparkSession, folder: str) -> DataFrame:
     """Customer features beside the fixed-centre high-risk label."""
     labelled = training_data.labelled_with_default_centres(_transactions(spark, folder))

@@ -8,7 +8,7 @@ of the rows costs one buffer per map task in the shuffle, not its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskspark.functions.timestamps import parse_start_time, time_parts, whole_days_between
@@ -21,8 +21,8 @@ MODE_COLUMNS = {"modal_category": "ProductCategory", "modal_channel": "ChannelId
 UNKNOWN = "Unknown"
 
 
-def _typed_rows(raw: DataFrame) -> DataFrame:
-    spark = raw.sparkSession
+def typed_rows(raw: DataFrame) -> DataFrame:
+    """The transactions of known customers with what the statistics are taken from."""
     start = parse_start_time(F.col("TransactionStartTime"))
     parts = time_parts(F.col("start_time"))
     return (
@@ -35,12 +35,17 @@ def _typed_rows(raw: DataFrame) -> DataFrame:
 
 
 def customer_statistics(raw: DataFrame) -> DataFrame:
-    """Every per-customer number in one aggregation; callers select what they need.
+    """Every per-customer number in one aggregation; callers select what they need."""
+    return statistics_by(typed_rows(raw), "CustomerId")
+
+
+def statistics_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """The statistics of each group of ``typed_rows``.
 
     Unused aggregates are pruned by the optimizer, so a caller selecting two
     columns computes and shuffles only those.
     """
-    return _typed_rows(raw).groupBy("CustomerId").agg(
+    return rows.groupBy(*keys).agg(
         F.coalesce(F.mode("ProductCategory", True), F.lit(UNKNOWN)).alias("modal_category"),
         F.coalesce(F.mode("ChannelId", True), F.lit(UNKNOWN)).alias("modal_channel"),
         F.coalesce(F.sum("Amount"), F.lit(0.0)).alias("Amount_sum"),
@@ -74,8 +79,12 @@ def modal_categories(raw: DataFrame) -> DataFrame:
 
 def customer_features(raw: DataFrame) -> DataFrame:
     """The feature table: amount and time statistics with nulls as 0, and the two modal values."""
-    return customer_statistics(raw).select(
-        "CustomerId", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in NUMERIC_FEATURES], *MODE_COLUMNS)
+    return customer_statistics(raw).select("CustomerId", *feature_values())
+
+
+def feature_values() -> list[Column]:
+    """The features among the statistics, with nulls as 0."""
+    return [*(F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in NUMERIC_FEATURES), *map(F.col, MODE_COLUMNS)]
 
 
 def customer_rfm_features(raw: DataFrame, ref: ReferenceDate = None) -> DataFrame:

@@ -9,7 +9,7 @@ rows, so no single window holds a whole run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Score buckets per unit of log-odds: they stay fine where scores crowd near 0 or 1.
@@ -32,8 +32,8 @@ def _ratio(num, den):
     return F.when(den == 0, F.lit(0.0)).otherwise(num.cast("double") / den)
 
 
-def classification_metrics(counts: DataFrame, key: str = "run_id") -> DataFrame:
-    """Accuracy, and precision, recall and F1 of the positive class (0 when undefined)."""
+def classification_metrics(counts: DataFrame, key: str = "run_id", *others: Column) -> DataFrame:
+    """Accuracy, and precision, recall and F1 of the positive class (0 when undefined); ``others`` are further columns to keep."""
     tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
     n = tp + fp + fn + tn
     return counts.select(
@@ -43,61 +43,64 @@ def classification_metrics(counts: DataFrame, key: str = "run_id") -> DataFrame:
         _ratio(tp, tp + fp).alias("precision"),
         _ratio(tp, tp + fn).alias("recall"),
         _ratio(2 * tp, 2 * tp + fp + fn).alias("f1"),
+        *others,
     )
 
 
-def _score_groups(scored: DataFrame, key: str) -> DataFrame:
-    p = F.col("probability")
-    valid = scored.where(p.isNotNull() & ~F.isnan(p))
-    return valid.groupBy(key, "probability").agg(
-        F.count_if(F.col("label") == 1).alias("pos"),
-        F.count_if(F.col("label") == 0).alias("neg"),
-    )
-
-
-def _bucketed(groups: DataFrame, key: str, buckets: int) -> DataFrame:
-    p = F.col("probability")
-    return groups.withColumn("bucket", F.when(p <= 0, F.lit(-(1 << 40))).when(p >= 1, F.lit(1 << 40)).otherwise(
-        F.floor(F.ln(p / (1 - p)) * buckets)).cast("bigint"))
-
-
-def _negatives_before_bucket(rows: DataFrame, key: str) -> DataFrame:
-    per_bucket = rows.groupBy(key, "bucket").agg(F.sum("neg").alias("bucket_neg"), F.sum("pos").alias("bucket_pos"))
+def _run_totals(scored: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Per run: n_pos, n_neg and wins (pairs ranked right, ties counting half) of rows with a probability, and the confusion counts of all."""
+    p, label, predicted = F.col("probability"), F.col("label"), F.col("predicted") if "predicted" in scored.columns else F.lit(None)
+    ranked = p.isNotNull() & ~F.isnan(p)
+    confusion = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
+    groups = scored.groupBy(key, "probability").agg(
+        F.count_if(ranked & (label == 1)).alias("pos"), F.count_if(ranked & (label == 0)).alias("neg"),
+        *(F.count_if((label == true) & (predicted == said)).alias(name) for name, (true, said) in confusion.items()))
+    bucket = F.when(p <= 0, F.lit(-(1 << 40))).when(p >= 1, F.lit(1 << 40)).otherwise(F.floor(F.ln(p / (1 - p)) * buckets)).cast("bigint")
+    within = Window.partitionBy(key, "bucket").orderBy("probability").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = (groups.withColumn("bucket", bucket).withColumn("below", F.coalesce(F.sum("neg").over(within), F.lit(0)))
+                  .groupBy(key, "bucket").agg(F.sum(F.col("pos") * (F.col("below") + F.col("neg") / 2.0)).alias("wins"),
+                                              *(F.sum(name).alias(name) for name in ("pos", "neg", *confusion))))
     running = Window.partitionBy(key).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    return per_bucket.withColumn("neg_before", F.coalesce(F.sum("bucket_neg").over(running), F.lit(0)))
+    return per_bucket.withColumn("before", F.coalesce(F.sum("neg").over(running), F.lit(0))).groupBy(key).agg(
+        F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"), F.sum(F.col("wins") + F.col("pos") * F.col("before")).alias("wins"),
+        *(F.sum(name).alias(name) for name in confusion))
 
 
-def _auc_frame(summed: DataFrame, key: str) -> DataFrame:
+def _auc() -> Column:
     n_pos, n_neg = F.col("n_pos"), F.col("n_neg")
-    auc = F.when((n_pos == 0) | (n_neg == 0), F.lit(None).cast("double")).otherwise(
-        F.col("wins") / (n_pos.cast("double") * n_neg))
-    return summed.select(key, "n_pos", "n_neg", auc.alias("roc_auc"))
+    return F.when((n_pos > 0) & (n_neg > 0), F.col("wins") / (n_pos.cast("double") * n_neg)).alias("roc_auc")
 
 
 def roc_auc(scored: DataFrame, key: str = "run_id", buckets: int = AUC_BUCKETS) -> DataFrame:
     """Exact ROC AUC per run: the share of (positive, negative) pairs ranked right, ties counting half."""
-    rows = _bucketed(_score_groups(scored, key), key, buckets)
-    before = _negatives_before_bucket(rows, key).select(key, "bucket", "neg_before")
-    within = Window.partitionBy(key, "bucket").orderBy("probability").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = rows.withColumn("neg_below", F.coalesce(F.sum("neg").over(within), F.lit(0)))
-    wins = ranked.join(before, [key, "bucket"]).select(
-        key, "pos", "neg", (F.col("pos") * (F.col("neg_before") + F.col("neg_below") + F.col("neg") / 2.0)).alias("w"))
-    summed = wins.groupBy(key).agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"), F.sum("w").alias("wins"))
-    return _auc_frame(summed, key)
+    p = F.col("probability")
+    return _run_totals(scored.where(p.isNotNull() & ~F.isnan(p)), key, buckets).select(key, "n_pos", "n_neg", _auc())
 
 
-def roc_auc_approx(scored: DataFrame, key: str = "run_id", buckets: int = AUC_BUCKETS) -> DataFrame:
-    """ROC AUC per run from per-bucket counts only: pairs within a bucket count half.
+def hold_out_metrics(scored: DataFrame, key: str = "run_id", buckets: int = AUC_BUCKETS) -> DataFrame:
+    """Classification metrics and exact ROC AUC of every run, from one pass over its rows.
 
-    Scores are counted by bucket straight away. The error is bounded by half
-    the share of pairs whose different scores meet in one bucket.
+    A run without a predicted class has 0 rows and null metrics; one without
+    scored rows of both labels has a null AUC.
     """
-    p = F.col("probability")
-    valid = _bucketed(scored.where(p.isNotNull() & ~F.isnan(p)), key, buckets)
-    rows = valid.groupBy(key, "bucket").agg(F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
-    running = Window.partitionBy(key).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = rows.withColumn("neg_before", F.coalesce(F.sum("neg").over(running), F.lit(0)))
-    summed = ranked.groupBy(key).agg(
-        F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
-        F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") / 2.0)).alias("wins"))
-    return _auc_frame(summed, key)
+    totals = _run_totals(scored, key, buckets)
+    names = ["accuracy", "precision", "recall", "f1"]
+    measured = classification_metrics(totals, key, _auc())
+    return measured.select(key, "n_rows", *(F.when(F.col("n_rows") > 0, F.col(name)).alias(name) for name in names), "roc_auc")
+
+
+def roc_auc_approx(scored: DataFrame, key: str = "run_id", points: int = 2_000) -> DataFrame:
+    """ROC AUC per run from quantile sketches of its positive and of its negative scores, wrong by about 1 / ``points`` at most.
+
+    One grouping builds the sketches, so no row is sorted or ranked. The
+    quantiles stand for their class, wherever its scores crowd; n_pos and n_neg are exact.
+    """
+    p, label = F.col("probability"), F.col("label")
+    ranks = [(i + 0.5) / points for i in range(points)]
+    sketches = scored.where(p.isNotNull() & ~F.isnan(p)).groupBy(key).agg(
+        F.count_if(label == 1).alias("n_pos"), F.count_if(label == 0).alias("n_neg"),
+        *(F.percentile_approx(F.when(label == value, p), ranks, 10 * points).alias(f"scores_{value}") for value in (0, 1)))
+    quantiles = sketches.select(key, "n_pos", "n_neg", F.explode(F.array(*(
+        F.struct(F.lit(value).alias("label"), F.col(f"scores_{value}").alias("scores")) for value in (0, 1)))).alias("q"))
+    scores = quantiles.select(F.struct(key, "n_pos", "n_neg").alias("run"), "q.label", F.explode_outer("q.scores").alias("probability"))
+    return _run_totals(scores, "run", AUC_BUCKETS).select("run.*", _auc())

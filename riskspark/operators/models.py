@@ -27,9 +27,9 @@ from riskspark.session import FITS_AT_ONCE, new_folder
 # Deepest tree MLlib grows; an unlimited depth in a grid is fitted at this depth.
 MAX_TREE_DEPTH = 30
 
-# Most labelled rows, about, that a forest is fitted on: trees of unlimited
-# depth grow with their rows, and a model travels to every scoring task.
-TREE_FIT_ROWS = 1_000_000
+# Most labelled rows, about, that one tree of a forest is grown on. Trees of
+# unlimited depth grow with their rows, and a model travels to every scoring task.
+ROWS_PER_TREE = 20_000
 
 # Grid of each family: parameter name -> values, in the order they are listed.
 GRIDS = {
@@ -64,8 +64,8 @@ def _boosting(candidate: Candidate, left_out: int | None = None) -> Boosting:
     return Boosting(float(p["learning_rate"]), int(p["max_depth"]), int(p["n_estimators"]), left_out)
 
 
-def fit(candidate: Candidate, train: DataFrame, n_rows: int | None = None, tree_rows: int = TREE_FIT_ROWS):
-    """Fit a candidate; a forest sees a random sample of about ``tree_rows`` rows where there are more."""
+def fit(candidate: Candidate, train: DataFrame, n_rows: int | None = None, tree_rows: int = ROWS_PER_TREE):
+    """Fit a candidate; each tree of a forest draws a sample of its own from all rows, of about ``tree_rows`` where there are more."""
     if candidate.family == "LogisticRegression":
         return fit_logistic(train, [Problem(float(candidate.params["C"]))])[0]
     if candidate.family == "XGBoost":
@@ -73,8 +73,8 @@ def fit(candidate: Candidate, train: DataFrame, n_rows: int | None = None, tree_
     n_rows = n_rows if n_rows is not None else train.count()
     depth = MAX_TREE_DEPTH if candidate.params["max_depth"] is None else int(candidate.params["max_depth"])
     forest = RandomForestClassifier(numTrees=int(candidate.params["n_estimators"]), maxDepth=depth, featureSubsetStrategy="sqrt", seed=SEED,
-                                    featuresCol="features", labelCol="label")
-    return forest.fit(train.sample(min(1.0, tree_rows / max(n_rows, 1)), seed=SEED))
+                                    subsamplingRate=min(1.0, tree_rows / max(n_rows, 1)), featuresCol="features", labelCol="label")
+    return forest.fit(train)
 
 
 def _fit_in_shared_passes(family: str, train: DataFrame, folds: list[int]):

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskspark import jobs
-from riskspark.operators import migration, rfm
-from riskspark.plans import backtest
+from riskspark.operators import calibration, migration, rfm
+from riskspark.plans import backtest, outcomes
 from riskspark.sql_text import statement
 from tests.compare import assert_same
 from tests.test_rfm import transactions
@@ -60,9 +60,47 @@ def test_backtest_judges_later_months_only(spark, small_dir):
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
-def test_cutoffs_match_sql(spark, name):
+@pytest.mark.parametrize("job", [jobs.score_cutoffs, jobs.default_training_table])
+def test_outcome_jobs_match_sql(spark, job, name):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
-    assert_same(jobs.score_cutoffs(spark, folder), folder, statement("score_cutoffs"))
+    assert_same(job(spark, folder), folder, statement(job.__name__))
+
+
+def test_features_end_before_the_month_that_they_predict(spark):
+    raw = transactions(spark, [("1", 5.0, "2025-01-31 23:59:59", "A", "w"), ("1", 7.0, "2025-02-01 00:00:00", "B", "w"),
+                               ("1", None, "2025-03-09 00:00:00", "B", "x"), ("2", 1.0, "2025-05-01 00:00:00", "A", "w")])
+    months = [("1", 2, 0), ("1", 2, 0), ("1", 3, None), ("1", 4, 1), ("2", 4, 1), ("3", 4, 0)]
+    settled = spark.createDataFrame([(c, dt.date(2025, m, 1), dt.date(2025, 9, 1), d) for c, m, d in months],
+                                    "CustomerId string, period date, observed_on date, defaulted int")
+    rows = {(r.CustomerId, r.period.month): (r.Amount_sum, r.modal_category, r.defaulted)
+            for r in outcomes.default_training_table(raw, settled).collect()}
+    assert rows == {("1", 2): (5.0, "A", 0), ("1", 4): (12.0, "B", 1)}
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_calibration_is_the_isotonic_fit(spark, name):
+    """Against the fit's plain formula: the greatest of all least averages of neighbours."""
+    runs = {}
+    for r in jobs.score_calibration(spark, os.path.join(os.environ["TEST_DATA_DIR"], name)).collect():
+        runs.setdefault(r.run_id, []).append(r[1:])
+    assert runs
+    for rows in runs.values():
+        _, n, hits, fitted = map(np.array, zip(*sorted(rows)))
+        n, hits = np.append(0, n.cumsum()), np.append(0, hits.cumsum())
+        for i in range(len(fitted)):
+            least = [((hits[i + 1:] - hits[a]) / (n[i + 1:] - n[a])).min() for a in range(i + 1)]
+            assert fitted[i] == pytest.approx(max(least))
+
+
+def test_scores_pooled_by_range_are_pooled_again(spark):
+    """Invented counts in an order that no single range could settle alone."""
+    draw = np.random.default_rng(3)
+    rows = [("r", i / 5_000, 2, int(draw.integers(0, 3))) for i in range(5_000)]
+    counts = spark.createDataFrame(rows, "run_id string, probability double, n_rows bigint, n_defaulted bigint")
+    got = [r.calibrated for r in calibration.calibrate(counts).orderBy("probability").collect()]
+    first = calibration.pool(np.full(5_000, 2), np.array([r[3] for r in rows]))
+    own = np.array([r[3] for r in rows])
+    assert got == pytest.approx([own[first == f].mean() / 2 for f in first]) and got == sorted(got)
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])

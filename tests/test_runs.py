@@ -48,6 +48,20 @@ def test_auc_against_brute_force_with_odd_rows(spark):
     assert abs(approx - brute_auc(rows)) <= 0.01 * brute_auc(rows)
 
 
+@pytest.mark.parametrize("width", [1e-5, 1e-9, 1.0])
+def test_approximate_auc_where_scores_crowd(spark, width):
+    rows = [(int(i % 7 + i / 500 > 5), 0.5 + width * i / 5_000) for i in range(5_000)]
+    want = metrics.roc_auc(scored(spark, rows)).first().roc_auc
+    assert metrics.roc_auc_approx(scored(spark, rows)).first().roc_auc == pytest.approx(want, rel=0.01)
+
+
+def test_hold_out_metrics_of_runs_without_scores_or_classes(spark):
+    rows = [("a", "1", 1, 0.9, None), ("a", "2", 0, 0.1, None), ("b", "1", 1, None, 1), ("b", "2", 0, float("nan"), 1), ("c", "1", None, 0.5, 1)]
+    found = {r.run_id: tuple(r)[1:] for r in metrics.hold_out_metrics(spark.createDataFrame(
+        rows, "run_id string, CustomerId string, label int, probability double, predicted int")).collect()}
+    assert found == {"a": (0, None, None, None, None, 1.0), "b": (2, 0.5, 0.5, 1.0, 2 / 3, None), "c": (0, None, None, None, None, None)}
+
+
 def test_auc_null_for_one_class(spark):
     assert metrics.roc_auc(scored(spark, [(1, 0.3), (1, 0.4)])).first().roc_auc is None
 

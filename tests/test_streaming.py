@@ -48,3 +48,20 @@ def test_stream_job_goes_on_in_its_folder(spark, small_dir, tmp_path):
     first = spark_rows(jobs.rfm_stream(spark, small_dir, str(tmp_path / "stream")))
     assert spark_rows(jobs.rfm_stream(spark, small_dir, str(tmp_path / "stream"))) == first
     assert [name for name in os.listdir(tmp_path / "stream" / "sink") if name.startswith("batch_id=")] == ["batch_id=0"]
+
+
+def test_snapshots_keep_the_sink_small(spark, small_dir, tmp_path, monkeypatch):
+    """Stopped between two snapshots and started again, the stream loses nothing and keeps few folders."""
+    monkeypatch.setattr(rfm_stream, "SNAPSHOT_EVERY", 2)
+    raw = read_table(spark, small_dir, "transactions")
+    source, sink, checkpoint = tmp_path / "source", str(tmp_path / "sink"), str(tmp_path / "checkpoint")
+    source.mkdir()
+    files = [next(os.path.join(part, name) for name in os.listdir(part) if name.endswith(".parquet"))
+             for part in split_into_files(spark, raw, str(tmp_path / "staging"), 10)]
+    for start, stop in ((0, 3), (3, 10)):
+        for i in range(start, stop):
+            os.link(files[i], source / f"{i}.parquet")
+        rfm_stream.start_rfm_stream(spark, str(source), sink, checkpoint, max_files_per_trigger=1).awaitTermination()
+    assert spark_rows(rfm_stream.current_rfm(spark, sink)) == spark_rows(rfm.rfm_table(raw))
+    # Batches 0 to 2 and the snapshot of 1 are from the first run, which has ended; the second removed its own.
+    assert sorted(os.listdir(sink)) == ["batch_id=0", "batch_id=1", "batch_id=2", "batch_id=8", "batch_id=9", "snapshot_id=1", "snapshot_id=7", "snapshot_id=9"]
