@@ -16,8 +16,10 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-#: Sample documents per language that dictionaries are made from, and characters taken from each.
-SAMPLE_DOCS, SAMPLE_CHARS = 200, 2_000
+#: Different sample texts per language that dictionaries are made from.
+SAMPLE_DOCS = 200
+#: Passages taken from each, spread evenly over all of its words, and characters in a passage.
+PASSAGES, PASSAGE_CHARS = 4, 500
 #: Bytes of a dictionary and of the blocks that texts are compressed in.
 DICTIONARY_BYTES, BLOCK_BYTES = 110_000, 2_048
 LEVEL = 6
@@ -35,18 +37,20 @@ def letters(text: str) -> bytes:
 def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     """A dictionary for each value of ``lang``, from at most SAMPLE_DOCS texts of each.
 
-    Rows with a null ``lang`` or a text without letters are left out. The
-    sample follows a hash of the text, so it is the same in each run.
+    Rows with a null ``lang`` or a text without letters are left out, and copies
+    count once. The sample follows a hash of the text, so it is the same in each run.
     """
-    first = Window.partitionBy("lang").orderBy("order", "text")
-    sample = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-              .select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"), F.xxhash64("text").alias("order"))
-              .withColumn("n", F.row_number().over(first)).where(F.col("n") <= SAMPLE_DOCS).collect())
+    known = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+             .select("lang", F.xxhash64("text").alias("order"), "text"))
+    first = Window.partitionBy("lang").orderBy("order")
+    drawn = known.select("lang", "order").distinct().withColumn("n", F.row_number().over(first)).where(F.col("n") <= SAMPLE_DOCS).drop("n")
+    texts = known.join(F.broadcast(drawn), ["lang", "order"]).groupBy("lang", "order").agg(F.min("text").alias("text"))
+    words = texts.select("lang", "order", F.regexp_replace("text", r"[^\p{L}\p{M}]+", " ").alias("words"))
+    between = F.greatest(F.lit(PASSAGE_CHARS), F.floor((F.length("words") - PASSAGE_CHARS) / (PASSAGES - 1))).cast("int")
+    passages = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(PASSAGES - 1)), lambda i: F.substring("words", i * between + 1, F.lit(PASSAGE_CHARS))), "")
     joined: dict[str, list[bytes]] = {}
-    for row in sorted(sample, key=lambda r: (r.lang, r.n)):
-        own = joined.setdefault(row.lang, [])
-        if not own or own[-1] != letters(row.text):  # copies stand side by side
-            own.append(letters(row.text))
+    for row in words.select("lang", "order", passages.alias("text")).orderBy("lang", "order").collect():
+        joined.setdefault(row.lang, []).append(letters(row.text))
     return {lang: b" ".join(texts)[:DICTIONARY_BYTES] for lang, texts in joined.items()}
 
 

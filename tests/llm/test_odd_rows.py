@@ -121,6 +121,17 @@ def test_languages(awkward_docs, no_docs):
     assert language.identify_languages(no_docs, learned).count() == 0
 
 
+def test_languages_are_learned_from_whole_texts_and_copies_count_once(spark):
+    """Invented texts: words only after many digits, and more copies than the sample has places."""
+    rows = [("late", "12 34 " * 2_000 + "das sind deutsche worte"), *[("many", "ein und derselbe text")] * 500, ("many", "noch ein anderer")]
+    found = language.learn_dictionaries(spark.createDataFrame(rows, "lang string, text string"))
+    assert found["late"].strip() == b"das sind deutsche worte"
+    assert sorted(found["many"].split()) == sorted(b"ein und derselbe text noch ein anderer".split())
+    long = " ".join(f"wort{'abcdefghij'[i // 1000]}" for i in range(10_000))
+    found = language.learn_dictionaries(spark.createDataFrame([("de", long)], "lang string, text string"))
+    assert {b"worta", b"wortd", b"wortg", b"wortj"} <= set(found["de"].split())
+
+
 def test_toxicity(awkward_docs, no_docs):
     for labels in (F.lit(None).cast("int"), F.lit(1), F.col("doc_id") % 2):
         model = toxicity.fit_toxicity(awkward_docs.withColumn("toxic", labels))
