@@ -38,11 +38,11 @@ def reference_date_column(raw: DataFrame, given: ReferenceDate = None) -> Column
 
 
 def _customer_aggregates(raw: DataFrame) -> DataFrame:
-    rows = customer_rows(raw, ["Amount", "start_time"]).where(F.col("CustomerId").isNotNull())
-    return rows.groupBy("CustomerId").agg(
+    return customer_rows(raw, ["Amount", "start_time"]).groupBy("CustomerId").agg(
         F.coalesce(F.sum("Amount"), F.lit(0.0)).alias("Monetary"),
         F.count(F.lit(1)).alias("Frequency"),
         F.max("start_time").alias("last_time"),
+        F.max(F.col("CustomerId").isNotNull()).alias("known"),
     )
 
 
@@ -55,9 +55,16 @@ def recency_days(raw: DataFrame, ref: ReferenceDate = None) -> DataFrame:
 
 
 def rfm_with_last_time(raw: DataFrame, ref: ReferenceDate = None) -> DataFrame:
-    ref_col = reference_date_column(raw, ref)
+    """The RFM table with each customer's last start time.
+
+    Rows without a customer are one more group. The default reference date is the
+    latest time of all groups; it is taken with all their columns and before that
+    group is left out, so that both uses share one scan and one shuffle.
+    """
     agg = _customer_aggregates(raw)
-    return agg.select("CustomerId", "Monetary", "Frequency", "last_time",
+    latest = agg.agg(F.max(F.struct("last_time", *[c for c in agg.columns if c != "last_time"]))["last_time"])
+    ref_col = latest.scalar() if ref is None else reference_date_column(raw, ref)
+    return agg.where("known").select("CustomerId", "Monetary", "Frequency", "last_time",
                       whole_days_between(F.col("last_time"), ref_col).alias("Recency"))
 
 

@@ -112,14 +112,15 @@ def test_first_rounds_equal_a_shorter_boosted_fit(spark):
     assert got == expected and got != whole
 
 
-def test_tree_fits_see_a_bounded_number_of_rows(spark):
-    rows = [(i, [float(i % 17)], i % 2) for i in range(2000)]
-    table = spark.createDataFrame(rows, "id int, x array<double>, label int").select(
-        "id", array_to_vector("x").alias("features"), "label")
-    candidate = models.Candidate("RandomForest", 0, {"n_estimators": 2, "max_depth": 2})
-    fitted = models.fit(candidate, table, tree_rows=200)
-    assert fitted.summary.predictions.count() < 400
-    assert models.fit(candidate, table).summary.predictions.count() == 2000
+def test_forests_stay_as_small_on_more_rows(spark):
+    """Labels that follow no feature, so that trees grow with the rows that they see."""
+    candidate, nodes = models.Candidate("RandomForest", 0, {"n_estimators": 3, "max_depth": None}), {}
+    for n in (2_000, 20_000):
+        rows = spark.range(n).select(F.array(*map(F.rand, range(6))).alias("x"), (F.rand(9) > 0.5).cast("int").alias("label"))
+        table = rows.select(array_to_vector("x").alias("features"), "label").checkpoint()
+        nodes[n] = [models.fit(candidate, table, tree_rows=most).totalNumNodes for most in (400, n)]
+    assert nodes[20_000][0] < 1.2 * nodes[2_000][0]
+    assert nodes[20_000][1] > 5 * nodes[20_000][0]
 
 
 def plain_boosting(X, y, rate, depth, rounds):
