@@ -357,6 +357,11 @@ def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     return result.leaderboard
 
 
+def default_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the three families on observed loan defaults and test them on the defaults of later months."""
+    return leaderboard.train_on_defaults(spark, default_training_table(spark, folder), model_store(spark, folder))
+
+
 def train_from_csv(spark: SparkSession, files: str, store: str, ref: rfm.ReferenceDate = None, clusters: int = 3,
                    seed: int = 42) -> DataFrame:
     """Train on transaction CSV files and register the champion in the model store at ``store``; one row per family."""
