@@ -113,6 +113,20 @@ def test_every_request_is_parsed_or_rejected(spark, medium_dir):
     assert reasons <= {"malformed", "missing feature", "not numeric", "not finite"}
 
 
+def test_features_whose_names_differ_by_case_keep_their_own_columns(spark, tmp_path):
+    import json
+    from pyspark.ml import PipelineModel
+    from riskspark.operators.features import NUMERIC_FEATURES
+    from riskspark.operators.vocabulary import fit_vocabulary
+    from riskspark.plans import scoring
+    modes = spark.createDataFrame([("pay", "web"), ("Pay", "web"), ("PAY", "web"), ("Pay_2", "web")], "modal_category string, modal_channel string")
+    body = {name: 1 for name in NUMERIC_FEATURES} | {"Cat_PAY": 2, "Cat_Pay": 3, "Cat_Pay_2": 4, "Cat_pay": 5}
+    requests = spark.createDataFrame([(1, "CU-1", json.dumps({"features": body}))], "request_id bigint, CustomerId string, body string")
+    scoring.parse_feature_records(requests, PipelineModel(stages=[fit_vocabulary(modes)])).write.parquet(str(tmp_path / "parsed"))
+    row = spark.read.parquet(str(tmp_path / "parsed")).first().asDict()
+    assert [row[name] for name in ("Cat_PAY", "Cat_Pay_3", "Cat_Pay_2", "Cat_pay_4")] == [2, 3, 4, 5]
+
+
 def test_auc_of_scores_crowded_near_zero(spark):
     from riskspark.operators import metrics
     rows = [("r", label, p) for i in range(1, 200) for label, p in ((0, i * 1e-12), (1, i * 1e-9))]
