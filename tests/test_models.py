@@ -4,7 +4,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from riskspark import jobs
-from riskspark.operators import boosting, logistic, models, splits
+from riskspark.operators import boosting, forest, logistic, models, splits
 
 
 def newton_logistic(X, y, C):
@@ -123,6 +123,54 @@ def test_forests_stay_as_small_on_more_rows(spark):
     assert nodes[20_000][1] > 5 * nodes[20_000][0]
 
 
+def test_a_forest_takes_as_many_jobs_however_deep(spark):
+    rows = [(i, [float(i % 17), float(i * i % 23), float(i % 2)], int(i * i * i % 7 > 3)) for i in range(500)]
+    table = spark.createDataFrame(rows, "id int, x array<double>, label int").select("id", array_to_vector("x").alias("features"), "label").checkpoint()
+    tracker, jobs_run, fits = spark.sparkContext.statusTracker(), {}, {}
+    for depth in (1, None):
+        spark.sparkContext.setJobGroup(f"forest-{depth}", "a forest")
+        fits[depth] = models.fit(models.Candidate("RandomForest", 0, {"n_estimators": 8, "max_depth": depth}), table)
+        jobs_run[depth] = len(tracker.getJobIdsForGroup(f"forest-{depth}"))
+    spark.sparkContext.setJobGroup("", "")
+    assert jobs_run[1] == jobs_run[None] > 0 and fits[None].totalNumNodes > 3 * fits[1].totalNumNodes
+
+
+def test_smaller_forests_are_parts_of_larger_ones(spark):
+    rows = [(i, [float(i % 17), float(i * i % 23), float(i % 2)], int((i % 17) * (i * i % 23) > 60), i % 3) for i in range(400)]
+    table = spark.createDataFrame(rows, "id int, x array<double>, label int, fold int").select(
+        "id", array_to_vector("x").alias("features"), "label", "fold").checkpoint()
+
+    def scores(model):
+        return {r.id: r.probability for r in models.probabilities(model, table, ["id"]).collect()}
+
+    whole, left_out = forest.fit_forests(table, 9, 30, 10_000, [None, 1])
+    small = scores(forest.fit_forests(table, 4, 2, 10_000, [None, 1])[0])
+    large = scores(whole)
+    assert scores(whole.part(4, 2)) == small != large
+    assert np.mean([(large[i] > 0.5) == y for i, _, y, _ in rows]) > 0.95
+    assert scores(left_out) != large
+
+
+def test_trees_split_where_impurity_falls_most():
+    """One feature in every set, so that each split has to be the best of all; zeros are left out of the sample's entries."""
+    draw = np.random.default_rng(3)
+    x, times = draw.integers(-4, 5, 60).astype(float), draw.integers(1, 4, 60)
+    y = (draw.random(60) < np.where(x > 1, 0.8, 0.3)).astype(int)
+    filled = x != 0
+    sample = {"sizes": filled.astype(int), "positions": np.zeros(filled.sum(), dtype=int), "entries": x[filled], "label": y, "times": times}
+    tree = forest.grow_tree(sample, 1, 1, draw)
+
+    def impurity(rows):
+        p = np.average(y[rows], weights=times[rows])
+        return times[rows].sum() * p * (1 - p)
+
+    levels = np.unique(x)
+    cuts = {cut: impurity(x < cut) + impurity(x >= cut) for cut in (levels[1:] + levels[:-1]) / 2}
+    assert cuts[tree["threshold"][0]] == pytest.approx(min(cuts.values()))
+    right = x >= tree["threshold"][0]
+    assert tree["value"][1:] == pytest.approx([np.average(y[side], weights=times[side]) for side in (~right, right)])
+
+
 def plain_boosting(X, y, rate, depth, rounds):
     """Second-order boosting on single rows, with every value a possible split."""
     score = np.zeros(len(y))
