@@ -1,6 +1,9 @@
+import json
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from riskspark import jobs
@@ -214,6 +217,33 @@ def test_boosted_trees_equal_plain_ones(spark):
         assert np.allclose([got[i] for i in np.flatnonzero(used)], expected, atol=1e-9)
 
 
+def test_boosted_trees_read_rare_features_as_entries(spark):
+    """Sparse vectors: one feature that all rows have, and indicators that few have and trees split on."""
+    draw = np.random.default_rng(5)
+    X = np.column_stack([draw.integers(1, 20, 300), *(draw.random((3, 300)) < 0.3)]).astype(float)
+    y = ((X[:, 0] + 12 * X[:, 1] - 9 * X[:, 3] + 3 * draw.normal(size=300)) > 12).astype(float)
+    table = spark.createDataFrame([(i, Vectors.sparse(4, {int(f): float(x[f]) for f in np.flatnonzero(x)}), float(v)) for i, (x, v) in enumerate(zip(X, y))],
+                                  ["id", "features", "label"])
+    model = boosting.fit_boosted(table, [boosting.Boosting(0.3, 3, 5)])[0]
+    assert {1, 3} <= {f for tree in json.loads(model.getOrDefault(model.trees)) for f in tree["feature"]}
+    got = {r.id: r.probability for r in models.probabilities(model, table, ["id"]).collect()}
+    assert np.allclose([got[i] for i in range(300)], plain_boosting(X, y, 0.3, 3, 5), atol=1e-9)
+
+
+def test_more_boosting_rounds_plan_no_more_queries(spark, monkeypatch):
+    rows = [(i, [float(i % 17), float(i * i % 23)], int((i % 17) * (i * i % 23) > 60)) for i in range(300)]
+    table = spark.createDataFrame(rows, "id int, x array<double>, label int").select(array_to_vector("x").alias("features"), "label").checkpoint()
+    planned, kind = [], type(table)
+    plain = kind.mapInArrow
+    monkeypatch.setattr(kind, "mapInArrow", lambda self, *args, **named: planned.append(1) or plain(self, *args, **named))
+    counts = []
+    for rounds in (1, 12):
+        planned.clear()
+        boosting.fit_boosted(table, [boosting.Boosting(0.1, 2, rounds)])
+        counts.append(len(planned))
+    assert counts[0] == counts[1] > 0
+
+
 def test_bins_hold_about_equally_many_values():
     draw = np.random.default_rng(6)
     values = draw.lognormal(size=5000)
