@@ -7,7 +7,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from riskspark import jobs
-from riskspark.operators import boosting, forest, logistic, models, splits
+from riskspark.operators import blocks, boosting, forest, logistic, models, splits
 
 
 def newton_logistic(X, y, C):
@@ -230,6 +230,13 @@ def test_boosted_trees_read_rare_features_as_entries(spark):
     assert np.allclose([got[i] for i in range(300)], plain_boosting(X, y, 0.3, 3, 5), atol=1e-9)
 
 
+@pytest.mark.parametrize("direct", [0, 100])
+def test_blocks_are_summed_in_one_step_or_several(spark, monkeypatch, direct):
+    monkeypatch.setattr(blocks, "DIRECT_SUMS", direct)
+    parts = spark.sparkContext.parallelize(range(20), 40).map(lambda i: {"x": np.array([i, 1.0])})
+    assert blocks.sum_over_arrays(parts, lambda block: block["x"]).tolist() == [190, 20]
+
+
 def test_more_boosting_rounds_plan_no_more_queries(spark, monkeypatch):
     rows = [(i, [float(i % 17), float(i * i % 23)], int((i % 17) * (i * i % 23) > 60)) for i in range(300)]
     table = spark.createDataFrame(rows, "id int, x array<double>, label int").select(array_to_vector("x").alias("features"), "label").checkpoint()
