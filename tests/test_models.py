@@ -154,6 +154,22 @@ def test_smaller_forests_are_parts_of_larger_ones(spark):
     assert scores(left_out) != large
 
 
+def test_boosted_refits_share_the_passes_of_the_search(spark, monkeypatch):
+    monkeypatch.setattr(models, "GRIDS", {"LogisticRegression": {"C": [0.1, 1]}, "RandomForest": {"n_estimators": [2, 4], "max_depth": [2, None]},
+                                          "XGBoost": {"n_estimators": [2, 4], "max_depth": [2], "learning_rate": [0.3]}})
+    rows = [(i, [float(i % 17), float(i * i % 23)], int((i % 17) * (i * i % 23) > 60), i // 3 % 3) for i in range(300)]
+    table = spark.createDataFrame(rows, "id int, x array<double>, label int, fold int").select(
+        "id", array_to_vector("x").alias("features"), "label", "fold").checkpoint()
+    calls, shared = [], models.fit_boosted
+    monkeypatch.setattr(models, "fit_boosted", lambda *given: calls.append(given) or shared(*given))
+    results, best = models.grid_search(table)
+    assert len(calls) == 1 and results.count() == 8 and list(best) == models.FAMILY_ORDER
+    assert {family: candidate for family, (candidate, _) in best.items()} == models.best_of_grid(results)
+    for candidate, model in best.values():
+        alone, got = ([r.probability for r in models.probabilities(m, table, ["id"]).orderBy("id").collect()] for m in (models.fit(candidate, table), model))
+        assert np.allclose(got, alone, atol=1e-6)
+
+
 def test_trees_split_where_impurity_falls_most():
     """One feature in every set, so that each split has to be the best of all; zeros are left out of the sample's entries."""
     draw = np.random.default_rng(3)
