@@ -77,6 +77,24 @@ def test_features_end_before_the_month_that_they_predict(spark):
     assert rows == {("1", 2): (5.0, "A", 0), ("1", 4): (12.0, "B", 1)}
 
 
+def test_transactions_are_not_repeated_for_each_later_month(spark, capsys):
+    """Made-up amounts, first alike and later far apart, so that running totals must stay exact."""
+    amounts = [100.1] * 3 + [1e9, -1e9, 0.3] * 3
+    raw = transactions(spark, [("1", a, f"2025-{1 + i // 3:02}-1{i % 3} 0{i % 5}:00:00", "BA"[i % 2], None) for i, a in enumerate(amounts)])
+    settled = spark.createDataFrame([("1", dt.date(2025, m, 1), dt.date(2025, 9, 1), 0) for m in range(1, 7)],
+                                    "CustomerId string, period date, observed_on date, defaulted int")
+    table = outcomes.default_training_table(raw, settled)
+    rows = {r.period.month: r for r in table.collect()}
+    assert sorted(rows) == [2, 3, 4, 5, 6]
+    for month, r in rows.items():
+        n = min(3 * (month - 1), len(amounts))
+        assert r.Amount_std == pytest.approx(np.std(amounts[:n], ddof=1), rel=1e-9, abs=1e-9)
+        assert r.Hour_std == pytest.approx(np.std([i % 5 for i in range(n)], ddof=1))
+        assert (r.modal_category, r.modal_channel) == ("B" if n % 2 else "A", "Unknown")
+    table.explain()
+    assert "Generate" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_calibration_is_the_isotonic_fit(spark, name):
     """Against the fit's plain formula: the greatest of all least averages of neighbours."""
