@@ -19,6 +19,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -88,9 +89,8 @@ def train(net: Network, near: np.ndarray, symbols: np.ndarray, step: float) -> N
     net.output[...] -= hidden.T @ error
     net.bias[...] -= error.sum(axis=0)
     for i in range(2 * REACH):
-        at = near[:, i]
-        for k in range(WIDTH):
-            net.context[i, :, k] -= np.bincount(at, weights=inner[:, k], minlength=SYMBOLS + 1)
+        at = (near[:, i] * WIDTH)[:, None] + np.arange(WIDTH)
+        net.context[i] -= np.bincount(at.ravel(), weights=inner.ravel(), minlength=(SYMBOLS + 1) * WIDTH).reshape(-1, WIDTH)
 
 
 def log_likelihoods(net: Network, near: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -205,19 +205,25 @@ def score_texts(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
     def score(block: pa.Table, counted: pa.Table) -> pa.Table:
         known, values, log_totals = sent.value
-        network, count = Network.unflat(values), dict(zip(counted["word"].to_pylist(), counted["n"].to_pylist())).get
+        network, rare = Network.unflat(values), counted["word"].to_pylist()
+        # Each different word of the block is looked at once: its symbol, and the log of its share of that symbol.
+        place = {word: i for i, word in enumerate([*known, *rare])}
+        symbol = np.concatenate([np.fromiter(known.values(), np.int64, len(known)), _symbols(rare, {})])
+        share = np.append(np.zeros(len(known)), np.log(counted["n"].to_numpy().astype(float))) - log_totals[symbol]
         sizes, sums = [], []
         for i in range(0, block.num_rows, 128):
             words = [_words(t.as_py()) for t in block["text"].slice(i, 128)]
-            symbols = [_symbols(w, known) for w in words]
-            own, joined = np.array([len(s) for s in symbols]), np.concatenate(symbols)
-            each = log_likelihoods(network, np.concatenate([_neighbours(s) for s in symbols]), joined)
-            each += np.log(np.array([count(w, 1) for text in words for w in text], dtype=float)) - log_totals[joined]
+            own = np.array([len(w) for w in words])
+            places = np.fromiter(map(place.__getitem__, chain.from_iterable(words)), np.int64, own.sum())
+            joined = symbol[places]
+            near = np.concatenate([_neighbours(s) for s in np.split(joined, np.cumsum(own)[:-1])])
+            each = log_likelihoods(network, near, joined) + share[places]
             sums.append(np.diff(np.append(0, np.cumsum(each))[np.append(0, np.cumsum(own))]))
             sizes.append(own)
         return pa.table({"doc_id": block["doc_id"], "n_words": pa.array(np.concatenate(sizes), pa.int64()), "log_likelihood": pa.array(np.concatenate(sums))})
 
-    counted = dealt.applyInArrow(rare_words, "block bigint, word binary").join(model.words, "word")
+    counted = dealt.applyInArrow(rare_words, "block bigint, word binary").join(model.words, "word", "left").select(
+        "block", "word", F.coalesce("n", F.lit(1)).alias("n"))
     scored = dealt.cogroup(counted.groupBy("block")).applyInArrow(
         score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words bigint, log_likelihood double")
     return scored.withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_words"))
